@@ -22,6 +22,8 @@ def duckdb_frame(store: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -35,7 +37,7 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
