@@ -49,3 +49,13 @@ def hhmm_text(seconds: Column) -> Column:
     m = F.floor((seconds % 3600) / 60)
     return F.concat(F.lpad(h.cast("string"), 2, "0"), F.lit(":"),
                     F.lpad(m.cast("string"), 2, "0"))
+
+
+def wall_clock_instant(ntz: Column) -> Column:
+    """A zone-less timestamp as the instant of that wall-clock time in UTC,
+    computed without the session time zone (for event-time watermarks)."""
+    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
+    micros = (days * 86_400_000_000 + F.hour(ntz).cast("long") * 3_600_000_000
+              + F.minute(ntz).cast("long") * 60_000_000
+              + (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("long"))
+    return F.timestamp_micros(micros)
