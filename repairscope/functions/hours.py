@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairscope.functions.text import strip_ws
@@ -10,6 +10,22 @@ from repairscope.functions.text import strip_ws
 _HH_MM = r"^([0-9]{1,2}):([0-9]{1,2})$"
 
 
+def _hhmm(stripped: Column) -> Column:
+    s = F.translate(stripped, ".", ":")
+    padded = F.lpad(s, 4, "0")
+    return F.when(
+        ~s.contains(":") & F.char_length(s).isin(3, 4),
+        F.concat(F.substring(padded, 1, 2), F.lit(":"), F.substring(padded, 3, 2)),
+    ).otherwise(s)
+
+
+def _seconds_of_hhmm(hhmm: Column) -> Column:
+    hour = F.regexp_extract(hhmm, _HH_MM, 1).try_cast("int")
+    minute = F.regexp_extract(hhmm, _HH_MM, 2).try_cast("int")
+    valid = hhmm.rlike(_HH_MM) & (hour <= 23) & (minute <= 59)
+    return F.when(valid, hour * 3600 + minute * 60).cast("int")
+
+
 def hour_to_seconds(raw: Column) -> Column:
     """Seconds since midnight of an hour string, or null.
 
@@ -19,17 +35,17 @@ def hour_to_seconds(raw: Column) -> Column:
     '900', '9.00' and ' 9:00 ' give 32400, while '9', '24:00' and '09:00:00'
     give null.
     """
-    s = F.translate(strip_ws(raw), ".", ":")
-    padded = F.lpad(s, 4, "0")
-    hhmm = F.when(
-        ~s.contains(":") & F.char_length(s).isin(3, 4),
-        F.concat(F.substring(padded, 1, 2), F.lit(":"), F.substring(padded, 3, 2)),
-    ).otherwise(s)
-    ok = hhmm.rlike(_HH_MM)
-    hour = F.regexp_extract(hhmm, _HH_MM, 1).try_cast("int")
-    minute = F.regexp_extract(hhmm, _HH_MM, 2).try_cast("int")
-    valid = ok & (hour <= 23) & (minute <= 59)
-    return F.when(valid, hour * 3600 + minute * 60).cast("int")
+    return _seconds_of_hhmm(_hhmm(strip_ws(raw)))
+
+
+def with_hour_seconds(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``hour_to_seconds`` for several columns (``{raw: target}``), computed in
+    stages so each intermediate value is evaluated once per row."""
+    tmp = {raw: f"_h{i}" for i, raw in enumerate(columns)}
+    df = df.withColumns({t: strip_ws(F.col(raw)) for raw, t in tmp.items()})
+    df = df.withColumns({t: _hhmm(F.col(t)) for t in tmp.values()})
+    df = df.withColumns({target: _seconds_of_hhmm(F.col(tmp[raw])) for raw, target in columns.items()})
+    return df.drop(*tmp.values())
 
 
 def is_open_at(open_time: Column, close_time: Column, at: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairscope.functions import codes, hours, region
-from repairscope.functions.text import MISSING_ADDRESS_TOKENS, null_if_in, parse_decimal, strip_ws
-from repairscope.operators.ordering import assign_positions
+from repairscope.functions.text import (MISSING_ADDRESS_TOKENS, decimal_of_stripped, null_if_in, strip_ws,
+                                        with_stripped)
+from repairscope.operators.ordering import assign_positions, spread_narrow_input
 
 # Landed administrative columns that the model does not carry: registration
 # date, area, business status, closure date, suspension start and end,
@@ -26,10 +27,15 @@ CLEAN_COLUMNS = ["source_file", "row_no", "sido", "sigungu", "shop_name", "addre
 
 
 def with_region(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Add sido and sigungu derived from a base file name column."""
-    name = F.col(name_col)
-    return df.withColumn("sido", region.sido_from_name(name)).withColumn(
-        "sigungu", region.sigungu_from_name(name))
+    """Add sido and sigungu derived from a base file name column.  The name is
+    split once in its own projection and both levels read the pieces."""
+    parts = F.split(F.replace(F.col(name_col), F.lit(".csv"), F.lit("")), "_", -1)
+    df = df.withColumn("_parts", parts).withColumn("_n", F.size("_parts"))
+    n, p = F.col("_n"), F.col("_parts")
+    return df.withColumns({
+        "sido": F.when(n >= 2, F.get(p, 0)).otherwise(F.lit(region.UNCLASSIFIED)),
+        "sigungu": F.when(n >= 3, F.get(p, 1)).when(n == 2, F.get(p, 0)).otherwise(F.lit(region.UNCLASSIFIED)),
+    }).drop("_parts", "_n")
 
 
 def region_from_filename(files: DataFrame) -> DataFrame:
@@ -49,9 +55,18 @@ def merged_address(road, lot):
     return F.coalesce(clean_address(road), clean_address(lot))
 
 
+def with_address(df: DataFrame, name: str = "address", road: str = "road_address",
+                 lot: str = "lot_address") -> DataFrame:
+    """Add the merged address, stripping each source column once."""
+    df = with_stripped(df, {road: "_road_s", lot: "_lot_s"})
+    return df.withColumn(name, F.coalesce(null_if_in(F.col("_road_s"), MISSING_ADDRESS_TOKENS),
+                                          null_if_in(F.col("_lot_s"), MISSING_ADDRESS_TOKENS))
+                         ).drop("_road_s", "_lot_s")
+
+
 def merge_address(listings: DataFrame) -> DataFrame:
-    return listings.select("source_file", "row_no", "road_address", "lot_address",
-                           merged_address(F.col("road_address"), F.col("lot_address")).alias("address"))
+    df = listings.select("source_file", "row_no", "road_address", "lot_address")
+    return with_address(df)
 
 
 def drop_admin_columns(df: DataFrame) -> DataFrame:
@@ -62,22 +77,31 @@ def drop_admin_columns(df: DataFrame) -> DataFrame:
 
 
 def normalize_hours(listings: DataFrame) -> DataFrame:
-    return listings.select("source_file", "row_no", "open_raw", "close_raw",
-                           hours.hour_to_seconds(F.col("open_raw")).alias("open_time"),
-                           hours.hour_to_seconds(F.col("close_raw")).alias("close_time"))
+    df = listings.select("source_file", "row_no", "open_raw", "close_raw")
+    return hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
+
+
+def with_type_code(df: DataFrame, raw: str = "repair_type_raw", name: str = "repair_type_code") -> DataFrame:
+    df = with_stripped(df, {raw: "_type_s"}).withColumn("_type_v", decimal_of_stripped(F.col("_type_s")))
+    return df.withColumn(name, F.coalesce(F.col("_type_v").try_cast("int"), F.lit(codes.UNKNOWN_TYPE))
+                         .cast("int")).drop("_type_s", "_type_v")
 
 
 def default_repair_type(listings: DataFrame) -> DataFrame:
-    return listings.select("source_file", "row_no", "repair_type_raw",
-                           codes.repair_type_code(F.col("repair_type_raw")).alias("repair_type_code"))
+    return with_type_code(listings.select("source_file", "row_no", "repair_type_raw"))
+
+
+def with_parsed_coordinates(df: DataFrame) -> DataFrame:
+    """Raw coordinate strings replaced by parsed finite doubles (or null)."""
+    df = with_stripped(df, {"latitude": "_lat_s", "longitude": "_lng_s"})
+    return df.withColumns({"latitude": decimal_of_stripped(F.col("_lat_s")),
+                           "longitude": decimal_of_stripped(F.col("_lng_s"))}).drop("_lat_s", "_lng_s")
 
 
 def with_coordinates(df: DataFrame) -> DataFrame:
     """Replace the raw coordinate strings by parsed finite doubles and drop
     rows where either does not parse.  No range check: (0, 0) stays."""
-    return (df.withColumn("latitude", parse_decimal(F.col("latitude")))
-            .withColumn("longitude", parse_decimal(F.col("longitude")))
-            .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    return with_parsed_coordinates(df).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def drop_missing_coordinates(listings: DataFrame) -> DataFrame:
@@ -91,14 +115,15 @@ def phone_or_null(c):
 def clean_listings(listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed shop records (no ids) from landed rows with usable coordinates,
     repeats included; ``carry`` names landed columns to keep alongside."""
-    df = with_region(with_coordinates(listings))
-    return df.select(*carry,
-        "source_file", "row_no", "sido", "sigungu", "shop_name",
-        merged_address(F.col("road_address"), F.col("lot_address")).alias("address"),
-        "latitude", "longitude", phone_or_null(F.col("phone")).alias("phone"),
-        hours.hour_to_seconds(F.col("open_raw")).alias("open_time"),
-        hours.hour_to_seconds(F.col("close_raw")).alias("close_time"),
-        codes.repair_type_code(F.col("repair_type_raw")).alias("repair_type_code"))
+    needed = ["source_file", "row_no", "shop_name", "road_address", "lot_address", "latitude", "longitude",
+              "phone", "open_raw", "close_raw", "repair_type_raw", *carry]
+    df = with_coordinates(spread_narrow_input(listings.select(*dict.fromkeys(needed))))
+    df = with_region(df)
+    df = with_address(df)
+    df = hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
+    df = with_type_code(df)
+    return df.select(*carry, *[c if c != "phone" else phone_or_null(F.col("phone")).alias("phone")
+                               for c in CLEAN_COLUMNS])
 
 
 def region_pairs(listings: DataFrame) -> DataFrame:
@@ -144,19 +169,20 @@ def repeated_landed_rows(listings: DataFrame) -> DataFrame:
 def listing_quality_by_file(listings: DataFrame) -> DataFrame:
     """Per landed file: rows, and the rows each cleaning rule drops, defaults
     or nulls, plus how many rows are repeats of another row."""
-    lat = parse_decimal(F.col("latitude"))
-    lng = parse_decimal(F.col("longitude"))
-    addr = merged_address(F.col("road_address"), F.col("lot_address"))
-    type_value = parse_decimal(F.col("repair_type_raw")).try_cast("int")
-    open_t = hours.hour_to_seconds(F.col("open_raw"))
-    close_t = hours.hour_to_seconds(F.col("close_raw"))
-    stats = listings.groupBy("source_file").agg(
+    df = with_parsed_coordinates(spread_narrow_input(listings.select(
+        "source_file", "latitude", "longitude", "road_address", "lot_address", "repair_type_raw",
+        "open_raw", "close_raw", "phone")))
+    df = with_address(df)
+    df = with_stripped(df, {"repair_type_raw": "_type_s"}).withColumn(
+        "_type_v", decimal_of_stripped(F.col("_type_s")).try_cast("int"))
+    df = hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
+    stats = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(lat.isNull() | lng.isNull()).alias("no_coordinates"),
-        F.count_if(addr.isNull()).alias("no_address"),
-        F.count_if(type_value.isNull()).alias("type_defaulted"),
-        F.count_if(F.col("open_raw").isNotNull() & open_t.isNull()).alias("bad_open"),
-        F.count_if(F.col("close_raw").isNotNull() & close_t.isNull()).alias("bad_close"),
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("no_coordinates"),
+        F.count_if(F.col("address").isNull()).alias("no_address"),
+        F.count_if(F.col("_type_v").isNull()).alias("type_defaulted"),
+        F.count_if(F.col("open_raw").isNotNull() & F.col("open_time").isNull()).alias("bad_open"),
+        F.count_if(F.col("close_raw").isNotNull() & F.col("close_time").isNull()).alias("bad_close"),
         F.count_if(F.col("phone").isNull() | (F.col("phone") == "")).alias("no_phone"))
     distinct_rows = (listings.groupBy(*listings.columns).agg(F.lit(1).alias("_one"))
                      .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairscope.functions import region
-from repairscope.operators.cleaning import merged_address
+from repairscope.operators.cleaning import with_address, with_region
 
 # Source headers the consolidated table keeps, with their engine names:
 # shop name, repair type, road address, lot address, latitude, longitude,
@@ -121,12 +121,9 @@ def consolidate(decoded: DataFrame) -> DataFrame:
     """The consolidated table: region from the file name, one merged address,
     administrative columns gone."""
     rows = decoded.where(F.col("error").isNull())
-    name = region.base_name(F.col("path"))
-    return rows.select(
-        "path", name.alias("source_file"), "row_no", region.sido_from_name(name).alias("sido"),
-        region.sigungu_from_name(name).alias("sigungu"), "shop_name", "repair_type_raw",
-        merged_address(F.col("road_address"), F.col("lot_address")).alias("address"),
-        "latitude", "longitude", "open_raw", "close_raw", "phone", "remarks")
+    rows = rows.withColumn("source_file", region.base_name(F.col("path")))
+    rows = with_address(with_region(rows))
+    return rows.select(*CONSOLIDATED_COLUMNS)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
