@@ -68,9 +68,32 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], ddl(name))
 
 
+def _path_kind(spark: SparkSession, path: str) -> str:
+    """'dir', 'file' or 'none' for a path on the store's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "none"
+    return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
+
+
 def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite") -> None:
-    """Write a table of the model; ``mode`` is Spark's save mode."""
-    df.write.mode(mode).parquet(table_path(store, name))
+    """Write a table of the model; ``mode`` is Spark's save mode.
+
+    A table kept as a single Parquet file is turned into a folder on its
+    first append: its rows are checkpointed to the shared checkpoint folder
+    and written back together with the new ones."""
+    path = table_path(store, name)
+    spark = df.sparkSession
+    if mode == "append" and _path_kind(spark, path) == "file":
+        from repairscope.session import checkpoint_root
+
+        checkpoint_root(spark)
+        current = read_table(spark, store, name).checkpoint(eager=True)
+        df = current.unionByName(df.select(*current.columns))
+        mode = "overwrite"
+    df.write.mode(mode).parquet(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, id_column: str,
