@@ -65,7 +65,7 @@ def with_address(df: DataFrame, name: str = "address", road: str = "road_address
 
 
 def merge_address(listings: DataFrame) -> DataFrame:
-    df = listings.select("source_file", "row_no", "road_address", "lot_address")
+    df = spread_narrow_input(listings.select("source_file", "row_no", "road_address", "lot_address"))
     return with_address(df)
 
 
@@ -77,7 +77,7 @@ def drop_admin_columns(df: DataFrame) -> DataFrame:
 
 
 def normalize_hours(listings: DataFrame) -> DataFrame:
-    df = listings.select("source_file", "row_no", "open_raw", "close_raw")
+    df = spread_narrow_input(listings.select("source_file", "row_no", "open_raw", "close_raw"))
     return hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
 
 
@@ -88,7 +88,7 @@ def with_type_code(df: DataFrame, raw: str = "repair_type_raw", name: str = "rep
 
 
 def default_repair_type(listings: DataFrame) -> DataFrame:
-    return with_type_code(listings.select("source_file", "row_no", "repair_type_raw"))
+    return with_type_code(spread_narrow_input(listings.select("source_file", "row_no", "repair_type_raw")))
 
 
 def with_parsed_coordinates(df: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def with_coordinates(df: DataFrame) -> DataFrame:
 
 
 def drop_missing_coordinates(listings: DataFrame) -> DataFrame:
-    return with_coordinates(listings.select("source_file", "row_no", "latitude", "longitude"))
+    return with_coordinates(spread_narrow_input(listings.select("source_file", "row_no", "latitude", "longitude")))
 
 
 def phone_or_null(c):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from repairscope.functions import geo
 from repairscope.functions.codes import UNKNOWN_TYPE
 from repairscope.functions.text import strip_ws
+from repairscope.operators.ordering import spread_narrow_input
 
 
 def approx_distinct_names_by_region(shops: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -60,8 +61,8 @@ def _type_features() -> list:
     return [
         RegexTokenizer(inputCol="name", outputCol="chars", pattern=".", gaps=False, toLowercase=True),
         NGram(n=2, inputCol="chars", outputCol="bigrams"),
-        HashingTF(inputCol="bigrams", outputCol="name_tf", numFeatures=1 << 16),
-        HashingTF(inputCol="chars", outputCol="char_tf", numFeatures=1 << 14),
+        HashingTF(inputCol="bigrams", outputCol="name_tf", numFeatures=1 << 12),
+        HashingTF(inputCol="chars", outputCol="char_tf", numFeatures=1 << 10),
         StringIndexer(inputCol="sido", outputCol="sido_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["sido_ix"], outputCols=["sido_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["name_tf", "char_tf", "sido_vec", "open_h", "close_h", "no_hours"],
@@ -79,10 +80,10 @@ def _type_inputs(shops: DataFrame) -> DataFrame:
 
 
 # Regularisation strengths tried; the one with the best validation accuracy wins.
-REG_GRID = [0.01, 0.1, 1.0, 3.0, 10.0]
+REG_GRID = [0.1, 1.0, 10.0]
 
 
-def fit_repair_type_model(labelled: DataFrame, max_iter: int = 60, seed: int = 5):
+def fit_repair_type_model(labelled: DataFrame, max_iter: int = 30, seed: int = 5):
     """Multinomial logistic regression of the repair type on name, province
     and hours, with its regularisation chosen on a validation split."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, family="multinomial")
@@ -92,7 +93,7 @@ def fit_repair_type_model(labelled: DataFrame, max_iter: int = 60, seed: int = 5
     search = TrainValidationSplit(estimator=Pipeline(stages=stages), estimatorParamMaps=grid,
                                   evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
                                   trainRatio=0.8, seed=seed)
-    return search.fit(_type_inputs(labelled)).bestModel
+    return search.fit(spread_narrow_input(_type_inputs(labelled))).bestModel
 
 
 def _decode_prediction(model, scored: DataFrame) -> DataFrame:
