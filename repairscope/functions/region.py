@@ -16,25 +16,5 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _parts(name: Column) -> Column:
-    stem = F.replace(name, F.lit(".csv"), F.lit(""))
-    return F.split(stem, "_", -1)
-
-
-def sido_from_name(name: Column) -> Column:
-    """Province: piece 1 with two or more pieces, else the unclassified label."""
-    parts = _parts(name)
-    return F.when(F.size(parts) >= 2, F.get(parts, 0)).otherwise(F.lit(UNCLASSIFIED))
-
-
-def sigungu_from_name(name: Column) -> Column:
-    """District: piece 2 with three or more pieces, piece 1 with exactly two,
-    else the unclassified label.  Empty pieces stay empty strings."""
-    parts = _parts(name)
-    return (F.when(F.size(parts) >= 3, F.get(parts, 1))
-            .when(F.size(parts) == 2, F.get(parts, 0))
-            .otherwise(F.lit(UNCLASSIFIED)))
-
-
 def is_csv_name(name: Column) -> Column:
     return name.endswith(".csv")

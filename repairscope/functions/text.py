@@ -29,8 +29,6 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
-def empty_to_null(c: Column) -> Column:
-    return F.when(c != "", c)
 
 
 def null_if_in(c: Column, tokens: list[str]) -> Column:

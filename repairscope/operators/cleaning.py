@@ -45,14 +45,8 @@ def region_from_filename(files: DataFrame) -> DataFrame:
     return with_region(named).select("path", "source_file", "sido", "sigungu")
 
 
-def clean_address(c) -> "F.Column":
-    return null_if_in(strip_ws(c), MISSING_ADDRESS_TOKENS)
 
 
-def merged_address(road, lot):
-    """Stripped road address unless missing ('', 'nan', 'None'), else the
-    stripped lot address by the same rule, else null."""
-    return F.coalesce(clean_address(road), clean_address(lot))
 
 
 def with_address(df: DataFrame, name: str = "address", road: str = "road_address",

@@ -11,7 +11,6 @@ safe to run again: the second run adds or changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repairscope.operators import brands, model, payloads, search
 from repairscope.plans.search import shop_view
@@ -139,4 +138,3 @@ def export_shop_view_job(spark: SparkSession, source: str, path: str) -> DataFra
     return exported
 
 
-__all__ = [name for name in dir() if name.endswith("_job")]

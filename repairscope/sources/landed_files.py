@@ -154,7 +154,11 @@ def scan_csv_directory(spark: SparkSession, directory: str) -> DataFrame:
     listed = reader.load(directory).inputFiles()
     if not listed:
         raise FileNotFoundError(f"no CSV files in {directory}")
-    listing = spark.createDataFrame([(p,) for p in listed], "path string")
+    # The listing gives URIs (spaces as %20, file:///); the scan gives Hadoop
+    # path strings.  Both are compared as Hadoop paths.
+    jvm = spark.sparkContext._jvm
+    normal = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p)).toString() for p in listed]
+    listing = spark.createDataFrame([(p,) for p in normal], "path string")
     empties = listing.join(scanned.select("path"), "path", "left_anti").select(
         "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("long").alias("length"),
         F.lit(b"").cast("binary").alias("content"))

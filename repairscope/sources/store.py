@@ -64,8 +64,6 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], ddl(name))
 
 
 def _path_kind(spark: SparkSession, path: str) -> str:

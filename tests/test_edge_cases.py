@@ -137,3 +137,35 @@ def test_build_manifest(spark):
     assert (rows["a"].response_id, rows["a"].atch_file_id, rows["a"].status) == (2, "new", "ok")
     assert rows["b"].status == "invalid_json"
     assert (rows["c"].status, rows["c"].response_id, rows["c"].target) == ("no_response", None, "c.csv")
+
+
+def test_relabel_round_trip(spark):
+    view = spark.createDataFrame([(1, "s", "g", "n", 1, "a", 1.0, 2.0, 0, 60, "p")],
+                                 ", ".join(f"{c} {t}" for c, t in zip(search.SHOP_VIEW_COLUMNS, [
+                                     "long", "string", "string", "string", "int", "string", "double", "double",
+                                     "int", "int", "string"])))
+    korean = search.relabel_to_source_headers(view)
+    assert "시도" in korean.columns and "sido" not in korean.columns
+    back = search.relabel_from_source_headers(korean.withColumn("sigungu", F.lit(None).cast("string")))
+    assert back.columns.count("sigungu") == 1 and back.first().sigungu == "g"
+
+
+def test_drop_admin_columns_and_union(spark):
+    from repairscope.sources.landed_files import union_by_name
+
+    a = spark.createDataFrame([("x", "2020-01-01", "1")], "shop_name string, `사업등록일자` string, area string")
+    b = spark.createDataFrame([("y", "R")], "shop_name string, road_address string")
+    assert cleaning.drop_admin_columns(a).columns == ["shop_name"]
+    merged = union_by_name([a, b])
+    assert merged.columns == ["shop_name", "사업등록일자", "area", "road_address"]
+    assert merged.count() == 2
+
+
+def test_scan_csv_directory_keeps_empty_files(spark, tmp_path):
+    from repairscope.sources.landed_files import scan_csv_directory
+
+    (tmp_path / "경기도_구리 시_정비.csv").write_bytes("자동차정비업체명\n가게\n".encode("utf-8"))
+    (tmp_path / "A_empty.csv").write_bytes(b"")
+    (tmp_path / "notes.txt").write_bytes(b"x")
+    rows = {r.path.rsplit("/", 1)[-1]: r.length for r in scan_csv_directory(spark, str(tmp_path)).collect()}
+    assert rows == {"경기도_구리 시_정비.csv": len("자동차정비업체명\n가게\n".encode("utf-8")), "A_empty.csv": 0}
