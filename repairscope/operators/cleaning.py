@@ -168,7 +168,7 @@ def listing_quality_by_file(listings: DataFrame) -> DataFrame:
         "open_raw", "close_raw", "phone")))
     df = with_address(df)
     df = with_stripped(df, {"repair_type_raw": "_type_s"}).withColumn(
-        "_type_v", decimal_of_stripped(F.col("_type_s")).try_cast("int"))
+        "_type_v", decimal_of_stripped(F.col("_type_s")))
     df = hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
     stats = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

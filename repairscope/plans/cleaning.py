@@ -117,7 +117,7 @@ LISTING_QUALITY_BY_FILE_SQL = (
     "SELECT source_file, count(*) AS rows, "
     f"count(*) FILTER (WHERE {decimal_sql('latitude')} IS NULL OR {decimal_sql('longitude')} IS NULL) AS no_coordinates, "
     f"count(*) FILTER (WHERE {address_sql('road_address', 'lot_address')} IS NULL) AS no_address, "
-    f"count(*) FILTER (WHERE TRY_CAST(trunc({decimal_sql('repair_type_raw')}) AS INTEGER) IS NULL) AS type_defaulted, "
+    f"count(*) FILTER (WHERE {decimal_sql('repair_type_raw')} IS NULL) AS type_defaulted, "
     f"count(*) FILTER (WHERE open_raw IS NOT NULL AND {hours_sql('open_raw')} IS NULL) AS bad_open, "
     f"count(*) FILTER (WHERE close_raw IS NOT NULL AND {hours_sql('close_raw')} IS NULL) AS bad_close, "
     "count(*) FILTER (WHERE phone IS NULL OR phone = '') AS no_phone FROM shop_listings GROUP BY source_file) s "
