@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,20 +49,13 @@ def apply_engine_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    The cluster names it in ``spark.checkpoint.dir``; only when it is unset (a
-    local test session) is a folder under the system temporary directory used.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and intermediate tables, named by
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory).  It must
+    be storage every executor can reach; there is no local fallback."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = os.path.join(tempfile.gettempdir(), "repairscope-checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and intermediate tables")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
