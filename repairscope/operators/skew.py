@@ -1,10 +1,12 @@
 """Salting for join keys that hold a large share of rows.
 
-A key is hot when more than ``max_rows`` rows share it.  The hot keys and
-their salt counts form a table of at most ``rows / max_rows`` rows, a bound
-that follows from the threshold, so it is broadcast.  The heavy side spreads
-a hot key's rows over ``n_salt`` buckets; the light side repeats its rows of
-that key once per bucket.  Keys below the threshold keep a single bucket.
+A key is hot when more rows share it than a threshold: ``max_rows``, or a
+``1 / MAX_HOT_KEYS`` share of all rows when that is larger.  At most
+``MAX_HOT_KEYS`` keys can pass such a threshold, so the table of hot keys and
+their salt counts has a fixed bound whatever the input size, and it is
+broadcast.  The heavy side spreads a hot key's rows over ``n_salt`` buckets of
+at most threshold rows each; the light side repeats its rows of that key once
+per bucket.  Keys below the threshold keep a single bucket.
 """
 
 from __future__ import annotations
@@ -13,12 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_HOT_KEYS = 10_000
+
+
 def hot_keys(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    """(keys..., n_salt) for keys holding more than ``max_rows`` rows.  The
-    count is a partial aggregate, so it never gathers a hot key in one task."""
+    """(keys..., n_salt) for keys holding more rows than the threshold.  The
+    counts are partial aggregates, so a hot key never gathers in one task;
+    the total row count is a scalar subquery, so nothing reaches the driver."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > max_rows).select(
-        *keys, F.ceil(F.col("_rows") / F.lit(max_rows)).cast("int").alias("n_salt"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(max_rows), F.ceil(total / F.lit(MAX_HOT_KEYS)))
+    return counts.where(F.col("_rows") > threshold).select(
+        *keys, F.ceil(F.col("_rows") / threshold).cast("int").alias("n_salt"))
 
 
 def _with_n_salt(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
