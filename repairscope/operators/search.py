@@ -160,16 +160,24 @@ def usable_coordinates() -> Column:
             & ~F.isnan("latitude") & ~F.isnan("longitude"))
 
 
+def bounding_box(points: DataFrame, by: Sequence[str] = (), lat_col: str = "latitude",
+                 lng_col: str = "longitude", count_name: str = "points") -> DataFrame:
+    """Extent of the usable points, per group of ``by`` (one row overall when
+    empty); groups without a usable point give no row."""
+    usable = points.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull()
+                          & ~F.isnan(lat_col) & ~F.isnan(lng_col))
+    out = usable.groupBy(*by).agg(F.min(lat_col).alias("min_lat"), F.max(lat_col).alias("max_lat"),
+                                  F.min(lng_col).alias("min_lng"), F.max(lng_col).alias("max_lng"),
+                                  F.count(F.lit(1)).alias(count_name))
+    return out.where(F.col(count_name) > 0)
+
+
 def search_bounding_box(shops: DataFrame, vehicle: str | None = codes.CAR,
                         purpose: str | None = codes.LIGHT, sido: str = ALL_REGIONS,
                         sigungu: str = ALL_REGIONS) -> DataFrame:
     """Extent of the shops a map search considers before its radius and cap;
     no qualifying point gives no row."""
-    df = _map_candidates(shops, vehicle, purpose, sido, sigungu)
-    box = df.agg(F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
-                 F.min("longitude").alias("min_lng"), F.max("longitude").alias("max_lng"),
-                 F.count(F.lit(1)).alias("points"))
-    return box.where(F.col("points") > 0)
+    return bounding_box(_map_candidates(shops, vehicle, purpose, sido, sigungu))
 
 
 def shops_by_brand(shops: DataFrame, shop_brand: DataFrame, brand: DataFrame,
@@ -236,10 +244,7 @@ def cluster_shops(shops: DataFrame, cell_deg: float = 0.01, min_count: int = 10)
 
 def region_extents(shops: DataFrame) -> DataFrame:
     """Bounding box and shop count of every district with usable points."""
-    return (shops.where(usable_coordinates()).groupBy("sido", "sigungu")
-            .agg(F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
-                 F.min("longitude").alias("min_lng"), F.max("longitude").alias("max_lng"),
-                 F.count(F.lit(1)).alias("shops")))
+    return bounding_box(shops, ["sido", "sigungu"], count_name="shops")
 
 
 def shop_cards(shops: DataFrame) -> DataFrame:
