@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "repairscope",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Remove checkpoint files once nothing refers to them any more.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in ENGINE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

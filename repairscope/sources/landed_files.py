@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repairscope.functions import region
 from repairscope.operators.cleaning import with_address, with_region
+from repairscope.operators.ordering import spread_narrow_input
 
 # Source headers the consolidated table keeps, with their engine names:
 # shop name, repair type, road address, lot address, latitude, longitude,
@@ -114,7 +115,8 @@ def csv_files(files: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame) -> DataFrame:
     """Records of every landed CSV file as string columns named by engine
     name, plus one error row (null row_no) per rejected file."""
-    return csv_files(files).select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    landed = spread_narrow_input(csv_files(files).select("path", "content"))
+    return landed.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def consolidate(decoded: DataFrame) -> DataFrame:
