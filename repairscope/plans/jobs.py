@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repairscope.operators import brands, model, payloads, search
+from repairscope.operators import brands, cleaning, model, payloads, search
 from repairscope.plans.search import shop_view
 from repairscope.session import checkpoint_root
 from repairscope.sources import listing_pages
 from repairscope.sources.csv_io import export_json_lines
-from repairscope.sources.store import read_table, table_path, write_table
+from repairscope.sources.store import read_table, table_exists, write_table
 
 
 def _settled(df: DataFrame) -> DataFrame:
@@ -27,16 +27,9 @@ def _settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _exists(spark: SparkSession, store: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(store, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def _table(spark: SparkSession, source: str, target: str, name: str) -> DataFrame:
     """The target's version of a table when it has one, else the source's."""
-    return read_table(spark, target if _exists(spark, target, name) else source, name)
+    return read_table(spark, target if table_exists(spark, target, name) else source, name)
 
 
 def upsert_regions_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -62,9 +55,9 @@ def load_listings_job(spark: SparkSession, source: str, target: str | None = Non
                                         read_table(spark, source, "brand_keyword")))
     regions = _settled(model.upsert_regions(listings, region))
     appended = _settled(model.shops_from_clean(
-        model.cleaning.clean_listings(listings), regions, shop).select(*model.SHOP_COLUMNS))
+        cleaning.clean_listings(listings), regions, shop).select(*model.SHOP_COLUMNS))
     write_table(regions.drop("is_new"), target, "shop_region")
-    if not _exists(spark, target, "shop"):
+    if not table_exists(spark, target, "shop"):
         write_table(shop, target, "shop")
     write_table(appended, target, "shop", mode="append")
     write_table(report, target, "load_report", mode="append")
@@ -88,7 +81,7 @@ def tag_brands_job(spark: SparkSession, source: str, target: str | None = None)
     links = _table(spark, source, target, "shop_brand")
     new = _settled(brands.tag_shop_brands(_table(spark, source, target, "shop"), read_table(spark, source, "brand"),
                                           read_table(spark, source, "brand_keyword"), links))
-    if not _exists(spark, target, "shop_brand"):
+    if not table_exists(spark, target, "shop_brand"):
         write_table(_settled(links), target, "shop_brand")
     write_table(new, target, "shop_brand", mode="append")
     return new

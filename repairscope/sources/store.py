@@ -76,6 +76,10 @@ def _path_kind(spark: SparkSession, path: str) -> str:
     return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
 
 
+def table_exists(spark: SparkSession, store: str, name: str) -> bool:
+    return _path_kind(spark, table_path(store, name)) != "none"
+
+
 def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite") -> None:
     """Write a table of the model; ``mode`` is Spark's save mode.
 
