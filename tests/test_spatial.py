@@ -68,3 +68,19 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             target = math.ceil(q * len(ds))
             ranks = [i + 1 for i, d in enumerate(ds) if d == value]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(ds))
+
+
+def test_one_request_equals_the_single_origin_search(spark, sf001):
+    from repairscope.operators import search as ops
+
+    view = shop_view(spark, sf001)
+    cases = [(37.4810, 126.8820, 5000, "car", "light", [1, 2, 3]), (35.1, 129.0, 20000, "car", "heavy", [1, 2]),
+             (36.5, 127.5, 0, "truck", None, [1]), (37.55, 127.0, 1500, None, "light", [1])]
+    for i, (lat, lng, radius, vehicle, purpose, types) in enumerate(cases):
+        req = spark.createDataFrame([(i, lat, lng, radius, vehicle, purpose)],
+                                    "request_id long, lat double, lng double, radius_m int, vehicle string, "
+                                    "purpose string")
+        many = [(r.shop_id, r.distance_m) for r in
+                spatial.shops_near_requests(view, req, 1500).orderBy("rank").collect()]
+        one = [(r.shop_id, r.distance_m) for r in ops.shops_by_radius(view, lat, lng, radius, types, 1500).collect()]
+        assert many == one
