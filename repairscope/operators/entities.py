@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repairscope.functions import geo
 from repairscope.functions.text import digits_only, strip_ws
-from repairscope.session import checkpoint_root
+from repairscope.session import materialize
 
 MIN_PHONE_DIGITS = 9
 NAME_DISTANCE_M = 100.0
@@ -78,16 +78,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every
     Minimum-label propagation with pointer jumping: each round every vertex
     takes the lowest label among itself and its neighbours, then the label
     of its label.  Rounds stop when no label changes; each round's labels are
-    checkpointed to the shared checkpoint folder, which keeps the plan short
-    and lets a lost executor resume from the last round."""
-    checkpoint_root(vertices.sparkSession)
+    saved as a table in the shared checkpoint folder, which keeps the plan
+    short and lets a lost executor resume from the last round."""
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     und = und.where(F.col("a") != F.col("b")).distinct()
-    und = und.checkpoint()
+    und = materialize(und, "components-edges")
     labels = vertices.select(F.col("id"), F.col("id").alias("label"))
     from_edges = und.groupBy("a").agg(F.min("b").alias("m"))
     labels = labels.join(from_edges.withColumnRenamed("a", "id"), "id", "left").select(
-        "id", F.least("label", F.coalesce("m", "label")).alias("label")).checkpoint()
+        "id", F.least("label", F.coalesce("m", "label")).alias("label"))
+    labels = materialize(labels, "components-labels")
     rounds = 0
     while True:
         rounds += 1
@@ -98,7 +98,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = step.join(parent, "label", "left").select(
             "id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped
+        jumped = materialize(jumped, "components-labels") if rounds % checkpoint_every == 0 else jumped
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repairscope.operators import brands, cleaning
 from repairscope.operators.ordering import assign_positions
-from repairscope.session import checkpoint_root
+from repairscope.session import materialize
 from repairscope.sources.store import SHOP_COLUMNS
 
 SHOP_VALUE_COLUMNS = [c for c in SHOP_COLUMNS if c != "shop_id"]
@@ -143,8 +143,7 @@ def upsert_shops_by_natural_key(listings: DataFrame, region: DataFrame, shop: Da
     # The cleaned rows feed the region numbering, the per-key winners and the
     # merge; they are saved once in the shared checkpoint folder rather than
     # cleaned three times.
-    checkpoint_root(listings.sparkSession)
-    typed = cleaning.clean_listings(listings, carry=("landed_at",)).checkpoint(eager=True)
+    typed = materialize(cleaning.clean_listings(listings, carry=("landed_at",)), "merge-rows")
     regions = upsert_regions_from_clean(typed, region)
     src = typed.join(regions.select("region_id", "sido", "sigungu"), ["sido", "sigungu"])
     value_cols = ["latitude", "longitude", "phone", "open_time", "close_time", "repair_type_code"]

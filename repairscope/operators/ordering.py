@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repairscope.session import checkpoint_root
+from repairscope.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -16,7 +16,7 @@ def assign_positions(df: DataFrame, order_cols: list[Column | str], name: str,
 
     The rows are range-partitioned and sorted on the order columns, and each
     row is tagged with its partition and its index inside it.  The tagged rows
-    are checkpointed to the shared checkpoint folder: range bounds come from
+    are saved once as a table in the shared checkpoint folder: range bounds come from
     sampling and row order after a shuffle is not fixed, so two evaluations
     could cut the partitions differently, while one saved copy makes the
     per-partition counts and the rows agree (also after a lost executor).
@@ -29,8 +29,7 @@ def assign_positions(df: DataFrame, order_cols: list[Column | str], name: str,
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = (ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)).drop("_mid"))
-    checkpoint_root(df.sparkSession)
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "positions")
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairscope.operators import brands, cleaning, model, payloads, search
 from repairscope.plans.search import shop_view
-from repairscope.session import checkpoint_root
+from repairscope.session import materialize
 from repairscope.sources import listing_pages
 from repairscope.sources.csv_io import export_json_lines
 from repairscope.sources.store import read_table, table_exists, write_table
 
 
 def _settled(df: DataFrame) -> DataFrame:
-    """Materialise a result in the shared checkpoint folder so it no longer
+    """Save a result once in the shared checkpoint folder so it no longer
     depends on the files it was computed from."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "job-result")
 
 
 def _table(spark: SparkSession, source: str, target: str, name: str) -> DataFrame:

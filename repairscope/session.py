@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on.  AQE re-plans joins and partition counts at
 # runtime and splits skewed join partitions; the window-group-limit threshold is
@@ -65,3 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a result once as a Parquet table in a fresh folder under the
+    shared checkpoint root and read it back.  This cuts the lineage (a lost
+    executor rereads the table instead of recomputing it) and, unlike an eager
+    RDD checkpoint, evaluates the plan only once."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

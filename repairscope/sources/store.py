@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repairscope.session import materialize
+
 # Declared column types of every table the engine reads.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "source_files": [("path", "string"), ("modification_time", "timestamp_ntz"),
@@ -84,15 +86,12 @@ def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite") -
     """Write a table of the model; ``mode`` is Spark's save mode.
 
     A table kept as a single Parquet file is turned into a folder on its
-    first append: its rows are checkpointed to the shared checkpoint folder
-    and written back together with the new ones."""
+    first append: its rows are saved in the shared checkpoint folder and
+    written back together with the new ones."""
     path = table_path(store, name)
     spark = df.sparkSession
     if mode == "append" and _path_kind(spark, path) == "file":
-        from repairscope.session import checkpoint_root
-
-        checkpoint_root(spark)
-        current = read_table(spark, store, name).checkpoint(eager=True)
+        current = materialize(read_table(spark, store, name), f"{name}-copy")
         df = current.unionByName(df.select(*current.columns))
         mode = "overwrite"
     df.write.mode(mode).parquet(path)
