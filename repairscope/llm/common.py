@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -14,21 +15,30 @@ from pyspark.sql.types import StructType
 WORD = re.compile(r"\w+")
 
 
-def map_columns(df: DataFrame, function: Callable[[dict[str, list]], Iterable[dict]], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch, given as a dict of column name to
-    list of Python values.  It yields dicts of output columns.  Values stay in
-    their own types (nulls are None, long ids stay integers)."""
+def map_partitions(df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``function`` to each partition, given as an iterator of batches.
+
+    A batch is a dict of column name to list of Python values.  Values stay in
+    their own types (nulls are None, long ids stay integers).  The function
+    yields dicts of output columns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
         for batch in batches:
-            columns = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
-            for out in function(columns):
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in function(columns(batches)):
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
+def map_columns(df: DataFrame, function: Callable[[dict[str, list]], Iterable[dict]], schema: str) -> DataFrame:
+    """``map_partitions`` for functions that need only one batch at a time."""
+    return map_partitions(df, lambda batches: (out for batch in batches for out in function(batch)), schema)
+
+
 class WordHashes(dict):
     """Word to 64-bit hash, the same in every process.  Hashes are kept for
     reuse; a full table starts afresh, which only costs time."""
@@ -42,3 +52,12 @@ class WordHashes(dict):
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value
+
+
+def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
+    """Order-sensitive 64-bit hash of every n consecutive codes."""
+    out = np.zeros(max(0, len(codes) - n + 1), np.uint64)
+    for i in range(n):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(out)]
+        out ^= out >> np.uint64(29)
+    return out

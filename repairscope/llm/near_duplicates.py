@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairscope.llm.common import WORD, WordHashes, map_columns
+from repairscope.llm.common import WORD, WordHashes, map_columns, window_hashes
 from repairscope.operators.entities import connected_components
 from repairscope.session import materialize
 
@@ -40,12 +40,7 @@ def gram_hashes(text: str | None, n: int, words: WordHashes) -> np.ndarray:
     if not found:
         return np.empty(0, np.uint64)
     codes = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
-    n = min(n, len(codes))
-    grams = np.zeros(len(codes) - n + 1, np.uint64)
-    for i in range(n):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(grams)]
-        grams ^= grams >> np.uint64(29)
-    return np.unique(grams)
+    return np.unique(window_hashes(codes, min(n, len(codes))))
 
 
 def _sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
@@ -190,3 +185,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     empty = sketches.where("n_grams = 0").select("doc_id", F.col("doc_id").alias("class_id"),
                                                  F.lit(0).cast("long").alias("n_links"))
     return sketches.where("n_grams > 0").join(classes, "set_id").select("doc_id", "class_id", "n_links").unionByName(empty)
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the lowest doc_id, with all
+    its columns.  Of rows repeated under one doc_id one stays.  Rows without a
+    doc_id stay."""
+    classes = near_duplicates(docs)
+    surplus = materialize(classes.where("doc_id <> class_id").select("doc_id").distinct(), "surplus")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(repeated, "repeated-ids")
+    kept = docs.join(surplus, "doc_id", "left_anti")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
