@@ -7,13 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairscope.llm import decontamination, mixing, token_files, toxicity
+from repairscope.llm import decontamination, mixing, neighbours, secrets, token_files, toxicity
 from repairscope.llm import near_duplicates as duplicates
+from repairscope.llm.url_filter import Rule, judge_urls
 from repairscope.session import scratch_path
 from repairscope.sources.store import table_path
 
 LANGUAGE_WEIGHTS = {"lang": {"en": 3.0}}
 
+URL_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
+             Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block")]
+# Where no rule speaks for a site, paths that hold no articles are blocked.
+PATH_RULES = [Rule("*", path, "block") for path in (
+    "/ads/", "/adserver/", "/banner/", "/cart/", "/casino/", "/checkout/", "/login/", "/porn/", "/search/", "/signup/", "/wp-login.")]
+
 
 def source_tree() -> dict[str, Column]:
     """The documents' mixing tree.  Sources named alike but for a number are of one domain."""
@@ -65,3 +72,19 @@ def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, store: str) -> DataFrame:
     """Token files of all documents, as read back."""
     return token_digests(spark, _table(spark, store, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 nearest rows to every twentieth embedding."""
+    return neighbours.nearest_vectors(_table(spark, store, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, store: str) -> DataFrame:
+    """Secrets in every document, with a digest of those that stand openly in the text."""
+    found = secrets.find_secrets(_table(spark, store, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("plain_spans", 256).alias("base_sha256"), "spans")
+
+
+def judged_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return judge_urls(_table(spark, store, "pages"), URL_RULES, PATH_RULES)
