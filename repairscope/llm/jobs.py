@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairscope.llm import decontamination, mixing, neighbours, secrets, token_files, toxicity
+from repairscope.llm import decontamination, language_model, mixing, neighbours, secrets, token_counts, token_files, toxicity
 from repairscope.llm import near_duplicates as duplicates
 from repairscope.llm.url_filter import Rule, judge_urls
 from repairscope.session import scratch_path
@@ -88,3 +88,14 @@ def document_secrets(spark: SparkSession, store: str) -> DataFrame:
 def judged_pages(spark: SparkSession, store: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return judge_urls(_table(spark, store, "pages"), URL_RULES, PATH_RULES)
+
+
+def document_token_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Words and tokens of every document under a public vocabulary of 32,000 pieces."""
+    vocabulary = token_counts.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, store, "documents"), vocabulary)
+
+
+def document_scores(spark: SparkSession, store: str) -> DataFrame:
+    """Language-model scores of every document."""
+    return language_model.score_documents(_table(spark, store, "documents"), by="lang")
