@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repairscope.functions import codes, hours, region
 from repairscope.functions.text import (MISSING_ADDRESS_TOKENS, decimal_of_stripped, null_if_in, strip_ws,
                                         with_stripped)
-from repairscope.operators.ordering import assign_positions, spread_narrow_input
+from repairscope.operators.ordering import assign_positions
 
 # Landed administrative columns that the model does not carry: registration
 # date, area, business status, closure date, suspension start and end,
@@ -59,7 +59,7 @@ def with_address(df: DataFrame, name: str = "address", road: str = "road_address
 
 
 def merge_address(listings: DataFrame) -> DataFrame:
-    df = spread_narrow_input(listings.select("source_file", "row_no", "road_address", "lot_address"))
+    df = listings.select("source_file", "row_no", "road_address", "lot_address")
     return with_address(df)
 
 
@@ -71,7 +71,7 @@ def drop_admin_columns(df: DataFrame) -> DataFrame:
 
 
 def normalize_hours(listings: DataFrame) -> DataFrame:
-    df = spread_narrow_input(listings.select("source_file", "row_no", "open_raw", "close_raw"))
+    df = listings.select("source_file", "row_no", "open_raw", "close_raw")
     return hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
 
 
@@ -82,7 +82,7 @@ def with_type_code(df: DataFrame, raw: str = "repair_type_raw", name: str = "rep
 
 
 def default_repair_type(listings: DataFrame) -> DataFrame:
-    return with_type_code(spread_narrow_input(listings.select("source_file", "row_no", "repair_type_raw")))
+    return with_type_code(listings.select("source_file", "row_no", "repair_type_raw"))
 
 
 def with_parsed_coordinates(df: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def with_coordinates(df: DataFrame) -> DataFrame:
 
 
 def drop_missing_coordinates(listings: DataFrame) -> DataFrame:
-    return with_coordinates(spread_narrow_input(listings.select("source_file", "row_no", "latitude", "longitude")))
+    return with_coordinates(listings.select("source_file", "row_no", "latitude", "longitude"))
 
 
 def phone_or_null(c):
@@ -111,7 +111,7 @@ def clean_listings(listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     repeats included; ``carry`` names landed columns to keep alongside."""
     needed = ["source_file", "row_no", "shop_name", "road_address", "lot_address", "latitude", "longitude",
               "phone", "open_raw", "close_raw", "repair_type_raw", *carry]
-    df = with_coordinates(spread_narrow_input(listings.select(*dict.fromkeys(needed))))
+    df = with_coordinates(listings.select(*dict.fromkeys(needed)))
     df = with_region(df)
     df = with_address(df)
     df = hours.with_hour_seconds(df, {"open_raw": "open_time", "close_raw": "close_time"})
@@ -163,9 +163,9 @@ def repeated_landed_rows(listings: DataFrame) -> DataFrame:
 def listing_quality_by_file(listings: DataFrame) -> DataFrame:
     """Per landed file: rows, and the rows each cleaning rule drops, defaults
     or nulls, plus how many rows are repeats of another row."""
-    df = with_parsed_coordinates(spread_narrow_input(listings.select(
+    df = with_parsed_coordinates(listings.select(
         "source_file", "latitude", "longitude", "road_address", "lot_address", "repair_type_raw",
-        "open_raw", "close_raw", "phone")))
+        "open_raw", "close_raw", "phone"))
     df = with_address(df)
     df = with_stripped(df, {"repair_type_raw": "_type_s"}).withColumn(
         "_type_v", decimal_of_stripped(F.col("_type_s")))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from repairscope.functions import geo
 from repairscope.functions.text import digits_only, strip_ws
+from repairscope.operators import skew
 from repairscope.session import materialize
 
 MIN_PHONE_DIGITS = 9
 NAME_DISTANCE_M = 100.0
+# Groups of more rows are spread over several tasks.
+MAX_GROUP_ROWS = 50_000
 
 
 def _band_width(band, cell_deg: float):
@@ -25,7 +28,9 @@ def _star_edges(df: DataFrame, key: list[str]) -> DataFrame:
     the minimum is a partial aggregate, so a group holding a large share of
     rows never gathers in one task."""
     heads = df.groupBy(*key).agg(F.min("shop_id").alias("head"))
-    return df.join(heads, key).where(F.col("shop_id") != F.col("head")).select(
+    hot = skew.hot_keys(df, key, MAX_GROUP_ROWS)
+    members = skew.spread(df, hot, key, "shop_id")
+    return members.join(skew.repeat(heads, hot, key), [*key, "salt"]).where(F.col("shop_id") != F.col("head")).select(
         F.col("shop_id").alias("a"), F.col("head").alias("b"))
 
 
@@ -113,5 +118,6 @@ def shop_entity_resolution(shop: DataFrame) -> DataFrame:
     vertices = shop.select(F.col("shop_id").alias("id")).distinct()
     comps = connected_components(vertices, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    out = comps.join(sizes, "component")
+    hot = skew.hot_keys(comps, ["component"], MAX_GROUP_ROWS)
+    out = skew.spread(comps, hot, ["component"], "id").join(skew.repeat(sizes, hot, ["component"]), ["component", "salt"])
     return out.select(F.col("id").alias("shop_id"), F.col("component").alias("entity_id"), "size")

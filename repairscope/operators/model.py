@@ -53,7 +53,7 @@ def shops_from_clean(clean: DataFrame, regions: DataFrame, shop: DataFrame) -> D
 
 def load_listings_into_model(listings: DataFrame, region: DataFrame, shop: DataFrame) -> DataFrame:
     """The shop rows one load appends (no de-duplication of shops)."""
-    clean = cleaning.clean_listings(listings)
+    clean = materialize(cleaning.clean_listings(listings), "clean-listings")
     regions = upsert_regions_from_clean(clean, region)
     return shops_from_clean(clean, regions, shop).select(*SHOP_COLUMNS)
 
@@ -61,7 +61,7 @@ def load_listings_into_model(listings: DataFrame, region: DataFrame, shop: DataF
 def rebuild_model(listings: DataFrame) -> DataFrame:
     """Region and shop rows rebuilt from scratch: ids start at 1."""
     spark = listings.sparkSession
-    clean = cleaning.clean_listings(listings)
+    clean = materialize(cleaning.clean_listings(listings), "clean-listings")
     empty_regions = spark.createDataFrame([], "region_id long, sido string, sigungu string")
     empty_shops = spark.createDataFrame([], "shop_id long")
     regions = upsert_regions_from_clean(clean, empty_regions)
@@ -71,10 +71,11 @@ def rebuild_model(listings: DataFrame) -> DataFrame:
 
 
 def load_report(listings: DataFrame, region: DataFrame, shop: DataFrame, brand: DataFrame,
-                keyword: DataFrame) -> DataFrame:
-    """One row of counts for one load; every count is a scalar aggregate."""
+                keyword: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """One row of counts for one load; every count is a scalar aggregate.
+    ``clean`` is the load's cleaned rows, where the caller has them."""
     spark = listings.sparkSession
-    clean = cleaning.clean_listings(listings)
+    clean = clean or materialize(cleaning.clean_listings(listings), "clean-listings")
     pairs = clean.select("sido", "sigungu").distinct()
     new_pairs = pairs.join(region.select("sido", "sigungu"), ["sido", "sigungu"], "left_anti")
     kw_rows = brands.brand_keywords(brand, keyword)

@@ -41,14 +41,3 @@ def assign_positions(df: DataFrame, order_cols: list[Column | str], name: str,
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than the
-    session's parallelism (one file, one row group) before CPU-heavy per-row
-    work.  Inputs already split at least that finely, as any large table
-    is, are left as they are, so no shuffle is added at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

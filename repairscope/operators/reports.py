@@ -67,7 +67,7 @@ def region_demand_vs_supply(shops_view: DataFrame, requests: DataFrame) -> DataF
     requests per shop.  Districts with shops but no requests show 0."""
     req = spatial.request_keys(requests)
     nearest = spatial.nearest_eligible_shop(shops_view, spatial.distinct_keys(req, spatial.NEAREST_KEY))
-    placed = req.select("request_id", *spatial.NEAREST_KEY).join(nearest, spatial.NEAREST_KEY)
+    placed = spatial.fan_out(req.select("request_id", *spatial.NEAREST_KEY), nearest, spatial.NEAREST_KEY)
     placed = placed.join(shops_view.select("shop_id", "sido", "sigungu"), "shop_id")
     demand = placed.groupBy("sido", "sigungu").agg(
         F.count(F.lit(1)).alias("requests"),

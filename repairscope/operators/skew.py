@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 500_000
 
 
 def hot_keys(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
@@ -34,13 +34,13 @@ def _with_n_salt(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
         "n_salt", F.coalesce(F.col("n_salt"), F.lit(1)))
 
 
-def spread(df: DataFrame, hot: DataFrame, keys: list[str], by: str) -> DataFrame:
+def spread(df: DataFrame, hot: DataFrame, keys: list[str], by: str, salt: str = "salt") -> DataFrame:
     """Heavy side: a salt in [0, n_salt) from a hash of the row's ``by`` column."""
     out = _with_n_salt(df, hot, keys)
-    return out.withColumn("salt", F.pmod(F.xxhash64(F.col(by)), F.col("n_salt")).cast("int")).drop("n_salt")
+    return out.withColumn(salt, F.pmod(F.xxhash64(F.col(by)), F.col("n_salt")).cast("int")).drop("n_salt")
 
 
-def repeat(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+def repeat(df: DataFrame, hot: DataFrame, keys: list[str], salt: str = "salt") -> DataFrame:
     """Light side: one copy of each row per salt bucket of its key."""
     out = _with_n_salt(df, hot, keys)
-    return out.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))).drop("n_salt")
+    return out.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))).drop("n_salt")

@@ -27,12 +27,3 @@ def kmeans_service_areas(spark: SparkSession, store: str) -> DataFrame:
 def predict_repair_type(spark: SparkSession, store: str) -> DataFrame:
     """Predicted repair type for shops stored as unknown."""
     return learning.predict_repair_type(shop_view(spark, store))
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "shop_entity_resolution",
-    "approx_distinct_names_by_region",
-    "kmeans_service_areas",
-    "predict_repair_type",
-]

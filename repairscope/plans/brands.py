@@ -118,17 +118,3 @@ STALE_BRAND_LINKS_SQL = (
     f"LEFT JOIN (SELECT shop_id, min(brand_id) AS current_brand_id FROM {_MATCH_SQL} m GROUP BY shop_id) c "
     "ON c.shop_id = sb.shop_id WHERE sb.shop_id IN (SELECT shop_id FROM shop) "
     "AND sb.brand_id IS DISTINCT FROM c.current_brand_id")
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "brand_keywords",
-    "keywords_by_brand",
-    "brand_match_candidates",
-    "brand_conflicts",
-    "keyword_hit_counts",
-    "tag_shop_brands",
-    "brand_share_by_region",
-    "orphan_brand_links",
-    "stale_brand_links",
-]

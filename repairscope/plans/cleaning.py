@@ -123,18 +123,3 @@ LISTING_QUALITY_BY_FILE_SQL = (
     "count(*) FILTER (WHERE phone IS NULL OR phone = '') AS no_phone FROM shop_listings GROUP BY source_file) s "
     "JOIN (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM shop_listings) d "
     "GROUP BY source_file) d ON s.source_file = d.source_file")
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "normalize_hours",
-    "merge_address",
-    "default_repair_type",
-    "drop_missing_coordinates",
-    "clean_listings",
-    "region_from_filename",
-    "distinct_regions",
-    "attach_region_id",
-    "repeated_landed_rows",
-    "listing_quality_by_file",
-]

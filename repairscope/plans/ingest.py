@@ -44,10 +44,3 @@ def run_consolidation(files: DataFrame, csv_path: str, rejects_store: str | None
     rows = landed_files.consolidate(decoded)
     write_consolidated_csv(rows, csv_path, single_file=single_file)
     return rows
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "consolidate_source_files",
-    "rejected_source_files",
-]

@@ -50,11 +50,11 @@ def load_listings_job(spark: SparkSession, source: str, target: str | None = Non
     listings = read_table(spark, source, "shop_listings")
     region = _table(spark, source, target, "shop_region")
     shop = _table(spark, source, target, "shop")
+    clean = _settled(cleaning.clean_listings(listings))
     report = _settled(model.load_report(listings, region, shop, read_table(spark, source, "brand"),
-                                        read_table(spark, source, "brand_keyword")))
-    regions = _settled(model.upsert_regions(listings, region))
-    appended = _settled(model.shops_from_clean(
-        cleaning.clean_listings(listings), regions, shop).select(*model.SHOP_COLUMNS))
+                                        read_table(spark, source, "brand_keyword"), clean))
+    regions = _settled(model.upsert_regions_from_clean(clean, region))
+    appended = _settled(model.shops_from_clean(clean, regions, shop).select(*model.SHOP_COLUMNS))
     write_table(regions.drop("is_new"), target, "shop_region")
     if not table_exists(spark, target, "shop"):
         write_table(shop, target, "shop")
@@ -95,8 +95,9 @@ def dedupe_job(spark: SparkSession, source: str, target: str | None = None) -> D
     kept = model.dedupe_shops(shop)
     relinked = _settled(model.repoint_brand_links(shop, kept, links))
     kept = _settled(kept)
-    write_table(kept, target, "shop")
+    # The links first: they can only be moved while the copies are still stored.
     write_table(relinked, target, "shop_brand")
+    write_table(kept, target, "shop")
     return kept
 
 

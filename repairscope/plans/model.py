@@ -134,16 +134,3 @@ LISTINGS_NOT_IN_MODEL_SQL = (
     f"WHERE NOT EXISTS (SELECT 1 FROM ({SHOP_VIEW_SQL}) v WHERE v.sido IS NOT DISTINCT FROM c.sido AND "
     "v.sigungu IS NOT DISTINCT FROM c.sigungu AND v.shop_name IS NOT DISTINCT FROM c.shop_name AND "
     "v.address IS NOT DISTINCT FROM c.address)")
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "upsert_regions",
-    "load_listings_into_model",
-    "rebuild_model_full_refresh",
-    "load_report",
-    "duplicate_shop_groups",
-    "dedupe_shops",
-    "upsert_shops_by_natural_key",
-    "listings_not_in_model",
-]

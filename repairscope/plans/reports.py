@@ -22,11 +22,3 @@ def request_arrival_lag_hourly(spark: SparkSession, store: str) -> DataFrame:
 def region_demand_vs_supply(spark: SparkSession, store: str) -> DataFrame:
     """Per district, requests placed there against eligible shops stored there."""
     return reports.region_demand_vs_supply(shop_view(spark, store), read_table(spark, store, "search_requests"))
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "listing_landing_lag",
-    "request_arrival_lag_hourly",
-    "region_demand_vs_supply",
-]

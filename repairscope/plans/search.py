@@ -238,30 +238,3 @@ REGION_EXTENTS_SQL = (
 def export_shop_view_json(spark: SparkSession, store: str) -> DataFrame:
     """The shop view as JSON records under the source headers."""
     return search.export_shop_view_json(shop_view(spark, store))
-
-
-# Jobs of this module exposed as named queries.
-QUERIES = [
-    "all_shops",
-    "shops_filtered",
-    "shops_open_at",
-    "eligible_shops",
-    "region_cascade_filter",
-    "within_radius",
-    "with_distance",
-    "shops_by_radius",
-    "map_search",
-    "shops_by_brand",
-    "sido_list",
-    "sigungu_list",
-    "brand_list",
-    "sido_facet",
-    "sigungu_facet",
-    "search_bounding_box",
-    "cluster_shops",
-    "shop_cards",
-    "shop_counts_by_region_type",
-    "open_hours_profile",
-    "region_extents",
-    "export_shop_view_json",
-]

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from repairscope.functions import region
 from repairscope.operators.cleaning import with_address, with_region
-from repairscope.operators.ordering import spread_narrow_input
 
 # Source headers the consolidated table keeps, with their engine names:
 # shop name, repair type, road address, lot address, latitude, longitude,
@@ -90,6 +89,7 @@ def parse_records(text: str) -> Iterator[tuple[int, list[str | None]]]:
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # an unclosed quote can make the rest of a file one field
     columns = ["path", "row_no", *_FIELD_NAMES, "error"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
@@ -115,7 +115,7 @@ def csv_files(files: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame) -> DataFrame:
     """Records of every landed CSV file as string columns named by engine
     name, plus one error row (null row_no) per rejected file."""
-    landed = spread_narrow_input(csv_files(files).select("path", "content"))
+    landed = csv_files(files).select("path", "content")
     return landed.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 

@@ -3,6 +3,8 @@ per table under a store directory."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,7 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 
-
-def _path_kind(spark: SparkSession, path: str) -> str:
+def path_kind(spark: SparkSession, path: str) -> str:
     """'dir', 'file' or 'none' for a path on the store's file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,23 +79,41 @@ def _path_kind(spark: SparkSession, path: str) -> str:
     return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def table_exists(spark: SparkSession, store: str, name: str) -> bool:
-    return _path_kind(spark, table_path(store, name)) != "none"
+    return path_kind(spark, table_path(store, name)) != "none"
 
 
 def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite") -> None:
     """Write a table of the model; ``mode`` is Spark's save mode.
 
+    An overwrite is written beside the table and then takes its place by renaming,
+    so a stopped job leaves a whole table.  The former one stays beside it, under a
+    name that starts with an underscore, until the store's owner removes it.
+
     A table kept as a single Parquet file is turned into a folder on its
     first append: its rows are saved in the shared checkpoint folder and
     written back together with the new ones."""
     path = table_path(store, name)
     spark = df.sparkSession
-    if mode == "append" and _path_kind(spark, path) == "file":
+    if mode == "append" and path_kind(spark, path) == "file":
         current = materialize(read_table(spark, store, name), f"{name}-copy")
         df = current.unionByName(df.select(*current.columns))
         mode = "overwrite"
-    df.write.mode(mode).parquet(path)
+    if mode == "overwrite" and path_kind(spark, path) != "none":
+        run = uuid.uuid4().hex[:12]
+        new, old = (table_path(store, f"_{name}-{part}-{run}") for part in ("new", "old"))
+        df.write.parquet(new)
+        _rename(spark, path, old)
+        _rename(spark, new, path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, id_column: str,

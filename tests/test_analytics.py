@@ -1,6 +1,7 @@
 """Entity resolution against brute force; approximate and learned outputs
 against exact counts and a hold-out."""
 
+import math
 import re
 
 import pytest
@@ -90,3 +91,24 @@ def test_kmeans_covers_every_located_shop(spark, sf0001):
     areas = learning.kmeans_service_areas(shop, k=5)
     assert areas.count() == shop.where(~F.isnan("latitude") & ~F.isnan("longitude")).count()
     assert areas.select("area_id").distinct().count() <= 5
+
+
+def test_repair_type_model_learns_from_names(spark, sf001):
+    # Made up for the test: the name decides the type.
+    view = shop_view(spark, sf001).withColumn("repair_type_code", (F.col("shop_id") % 3 + 1).cast("int"))
+    names = F.array(F.lit("종합정비"), F.lit("소형카센터"), F.lit("전문수리"))
+    view = view.withColumn("shop_name", names[F.col("repair_type_code") - 1])
+    accuracy, majority = learning.repair_type_holdout_accuracy(view)
+    assert accuracy > 0.95 > majority + 0.4
+
+
+def test_kmeans_areas_have_the_nearest_centre(spark, sf0001):
+    shop = read_table(spark, sf0001, "shop").select("shop_id", "latitude", "longitude")
+    areas = learning.kmeans_service_areas(shop, k=5).join(shop, "shop_id").collect()
+    centres = {(r.center_lat, r.center_lng) for r in areas}
+    scale = math.cos(math.radians(learning.SCALE_LATITUDE))
+
+    def away(r, c):
+        return (r.latitude - c[0]) ** 2 + ((r.longitude - c[1]) * scale) ** 2
+
+    assert all(away(r, (r.center_lat, r.center_lng)) <= min(away(r, c) for c in centres) + 1e-9 for r in areas)

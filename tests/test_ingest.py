@@ -102,3 +102,12 @@ def test_nothing_loaded_writes_nothing(spark, tmp_path):
     with pytest.raises(ingest.NothingLoaded):
         ingest.run_consolidation(files, out)
     assert not os.path.exists(out)
+
+
+def test_very_long_field_loads(spark):
+    """Made up for the test: one file whose unclosed quote makes a field of 200,000 characters."""
+    header = "자동차정비업체명,비고\n"
+    files = spark.createDataFrame([("a/서울_강남_x.csv", bytearray((header + '가,"' + "x" * 200_000).encode())),
+                                   ("a/서울_강남_y.csv", bytearray((header + "나,z\n").encode()))], "path string, content binary")
+    got = {r.shop_name: len(r.remarks) for r in landed_files.consolidate_source_files(files).collect()}
+    assert got == {"가": 200_000, "나": 1}

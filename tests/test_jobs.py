@@ -68,6 +68,26 @@ def test_dedupe_repoints_links(spark, store):
     assert _count(spark, store, "shop") == shops - len(dropped_ids)
 
 
+def test_dedupe_stopped_between_its_writes(spark, store, monkeypatch):
+    shop = read_table(spark, store, "shop").select("shop_id")
+    dangling = read_table(spark, store, "shop_brand").join(shop, "shop_id", "left_anti").count()
+    write, written = jobs.write_table, []
+
+    def stop_at_the_second(df, target, name, mode="overwrite"):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(name)
+        write(df, target, name, mode)
+
+    monkeypatch.setattr(jobs, "write_table", stop_at_the_second)
+    with pytest.raises(RuntimeError):
+        jobs.dedupe_job(spark, store)
+    monkeypatch.undo()
+    jobs.dedupe_job(spark, store)
+    shop = read_table(spark, store, "shop").select("shop_id")
+    assert read_table(spark, store, "shop_brand").join(shop, "shop_id", "left_anti").distinct().count() <= dangling
+
+
 def test_natural_key_upsert_twice_changes_nothing(spark, store):
     jobs.upsert_shops_job(spark, store)
     first = sorted(map(tuple, read_table(spark, store, "shop").collect()))

@@ -55,3 +55,14 @@ def test_partition_count_changes_no_result(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_rank_limit_cuts_before_the_shuffle_in_a_plain_session(spark, sf001):
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.unset(setting)
+        out = spatial.shops_near_requests(shop_view(spark, sf001), read_table(spark, sf001, "search_requests"))
+        assert "WindowGroupLimit" in _plan(out)
+    finally:
+        spark.conf.set(setting, before)
