@@ -90,7 +90,7 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20) -> D
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if a.empty or b.empty:
-            return pd.DataFrame({"query_id": [], "found": []})
+            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "found": pd.Series(dtype="object")})
         ids = a["vec_id"].to_numpy()
         found = nearest_in_tile(ids, np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
         return pd.DataFrame({"query_id": ids, "found": [[{"distance": d, "vec_id": i} for d, i in rows] for rows in found]})
