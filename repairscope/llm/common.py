@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,3 +62,24 @@ def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
         out = out * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(out)]
         out ^= out >> np.uint64(29)
     return out
+
+
+FILTER_BITS = 25
+
+
+def filter_place(column: str) -> Column:
+    """The bit of an id filter that a long column's value falls on."""
+    return F.xxhash64(column).bitwiseAND((1 << FILTER_BITS) - 1)
+
+
+def id_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A table of bits in which those of all the column's values are set.
+
+    It has 2^25 bits, or 4 MB, whatever the number of ids, so it can go to every
+    task.  The more ids there are, the more others share their bits."""
+    places = ids.select(filter_place(column).alias("place"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return table.view(np.uint64)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairscope.llm.common import WORD, WordHashes, map_columns, window_hashes
+from repairscope.llm.common import WORD, WordHashes, filter_place, id_filter, map_columns, window_hashes
 from repairscope.operators.entities import connected_components
 from repairscope.session import materialize
 
@@ -156,15 +156,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
             F.ceil(F.col("size") / TILE_DOCUMENTS), F.ceil(F.col("grams") / TILE_GRAMS)).cast("int").alias("blocks"))
     members = materialize(keys.drop("n_grams").join(buckets, ["band", "key"]), "bucket-members")
 
+    # The texts stay where they are: a filter of fixed size picks those to cut into
+    # n-grams again, and the join then drops the few that passed by chance.
+    candidates = id_filter(members, "rep")
+
     def grams(columns):
         words = WordHashes()
-        for i in range(0, len(columns["rep"]), 256):
-            yield {"rep": columns["rep"][i:i + 256],
-                   "grams": [gram_hashes(t, n, words).tobytes() for t in columns["text"][i:i + 256]]}
+        place = np.array(columns["place"], np.int64)
+        picked = np.flatnonzero(candidates[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).tolist()
+        for i in range(0, len(picked), 256):
+            yield {"rep": [columns["doc_id"][j] for j in picked[i:i + 256]],
+                   "grams": [gram_hashes(columns["text"][j], n, words).tobytes() for j in picked[i:i + 256]]}
 
     wanted = reps.join(members.select("rep").distinct(), "rep").select("rep", "copies", "bands")
-    texts = docs.withColumnRenamed("doc_id", "rep").join(members.select("rep").distinct(), "rep", "left_semi")
-    sets = map_columns(texts.select("rep", "text"), grams, "rep long, grams binary")
+    sets = map_columns(docs.withColumn("place", filter_place("doc_id")), grams, "rep long, grams binary")
     sets = materialize(sets.dropDuplicates(["rep"]).join(wanted, "rep"), "candidate-grams")
 
     block = F.pmod(F.xxhash64("rep", "band"), F.col("blocks")).cast("int")
