@@ -38,7 +38,7 @@ def _fit(x: np.ndarray, y: np.ndarray, l2: float = 0.1) -> np.ndarray:
     penalty = np.full(x.shape[1], l2)
     penalty[-1] = 1e-6
     for _ in range(25):
-        p = _sigmoid(x @ w)
+        p = _sigmoid(x @ w.astype(x.dtype)).astype(x.dtype)
         slope = x.T @ (p - y) + penalty * w
         curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
@@ -125,7 +125,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], most_
         known_rows = y >= 0
         held_out = np.zeros(len(rows))
         if words:
-            x = np.hstack([present[:, [index[t] for t in words]], earlier, np.ones((len(rows), 1))])
+            x = np.hstack([present[:, [index[t] for t in words]], earlier, np.ones((len(rows), 1))]).astype(np.float32)
             for k in range(folds):
                 train = known_rows & (fold != k)
                 held_out[fold == k] = _sigmoid(x[fold == k] @ _fit(x[train], y[train]))
