@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repairscope.session import materialize
 
 BIN_BITS = 12
+BIN_LEVELS = 2
 _LEAF = "_leaf_"
 
 
@@ -63,18 +64,23 @@ def mixing_plan(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
         "rest", target - F.col("epochs") * F.col("tokens"))
     leaves = materialize(leaves, "leaf-targets")
 
-    # Token sums of fine bins of the order find the bin of the cut, so only that
-    # bin's documents are sorted, however large the leaf is.
+    # Token sums of bins of the order find the bin of the cut, and sums of finer
+    # bins find the place inside it.  Only the finest bin's documents are sorted.
     placed = slim.join(leaves.select(*names, "epochs", "rest"), names).withColumn("order", _order(seed, F.col("epochs")))
-    placed = placed.withColumn("bin", F.shiftright("order", 63 - BIN_BITS))
-    bins = placed.groupBy(*names, "rest", "bin").agg(F.sum("tokens").alias("tokens"))
-    before = Window.partitionBy(*names).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    cut_bin = bins.where("before <= rest and before + tokens > rest").select(*names, "bin", "before")
+    inside = placed.withColumn("before", F.lit(0).cast("long"))
+    for shift in range(63 - BIN_BITS, 62 - BIN_LEVELS * BIN_BITS, -BIN_BITS):
+        bins = inside.groupBy(*names, "rest", "before", F.shiftright("order", shift).alias("bin")).agg(F.sum("tokens").alias("tokens"))
+        earlier = F.sum("tokens").over(Window.partitionBy(*names).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
+        bins = bins.withColumn("before", F.col("before") + F.coalesce(earlier, F.lit(0)))
+        # One row per leaf at most.
+        cut_bin = materialize(bins.where("before <= rest and before + tokens > rest").select(*names, "bin", "before"), "cut-bins")
+        inside = placed.withColumn("bin", F.shiftright("order", shift)).join(cut_bin, [*names, "bin"])
+    # Rows repeated under one id have one place, so they are taken or left together.
+    inside = inside.groupBy(*names, "rest", "before", "order", "doc_id").agg(F.sum("tokens").alias("tokens"))
     running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("order", "doc_id")) - F.col("tokens") / 2
-    last = placed.join(cut_bin, [*names, "bin"]).withColumn("running", running + F.col("before")).where(
+    last = inside.withColumn("running", running + F.col("before")).where(
         "running <= rest").groupBy(*names).agg(F.max(F.struct("order", "doc_id")).alias("last"))
-    start = F.shiftleft("bin", 63 - BIN_BITS) - 1
+    start = F.shiftleft("bin", 63 - BIN_LEVELS * BIN_BITS) - 1
     cuts = leaves.join(cut_bin, names, "left").join(last, names, "left")
     # Without a cut bin the next epoch is taken to its end: it has no tokens left to exceed the rest.
     return cuts.select(*names, "epochs", F.coalesce("last.order", start, F.lit(2**63 - 1)).alias("cut_order"),
