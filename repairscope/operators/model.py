@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repairscope.functions import hours
 from repairscope.operators import brands, cleaning
 from repairscope.operators.ordering import assign_positions
 from repairscope.session import materialize
@@ -191,3 +192,23 @@ def listings_not_in_model(listings: DataFrame, shops_view: DataFrame) -> DataFra
     keys = ["sido", "sigungu", "shop_name", "address"]
     view = shops_view.select(*keys).distinct()
     return clean.join(view, _null_safe_on(clean, view, keys), "left_anti")
+
+
+def directory_from_records(records: DataFrame, brand: DataFrame, keyword: DataFrame) -> DataFrame:
+    """A new directory from consolidated file records: typed shops with coordinates,
+    each with its district and, if a keyword is in its name, its brand.
+
+    Shops are numbered from 1 by file path and record.  Districts are numbered from 1
+    by their first shop.  The order in which files are read changes nothing."""
+    typed = cleaning.with_coordinates(records)
+    typed = hours.with_hour_seconds(typed, {"open_raw": "open_time", "close_raw": "close_time"})
+    typed = cleaning.with_type_code(typed)
+    shops = assign_positions(typed, ["path", "row_no"], "shop_id")
+    pair = ["sido", "sigungu"]
+    regions = assign_positions(shops.groupBy(*pair).agg(F.min("shop_id").alias("first")), ["first"], "region_id")
+    keywords = brands.match_keywords(brands.brand_keywords(brand, keyword))
+    chosen = brands.chosen_brands(brands.keyword_matches(shops, keywords))
+    # A district's name is never null, as it comes from the file's name.
+    out = shops.join(regions.select(*pair, "region_id"), pair).join(chosen, "shop_id", "left")
+    return out.select("shop_id", "region_id", *pair, "shop_name", "address", "latitude", "longitude", "phone",
+                      "open_time", "close_time", "repair_type_code", "brand_id")

@@ -4,11 +4,12 @@ the stored shops."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairscope.functions.text import strip_ws
 from repairscope.operators import spatial
+from repairscope.operators.cleaning import with_region
 
 # Rows landing more than this many days after their as-of date count as late.
 LATE_LANDING_DAYS = 30
@@ -19,10 +20,11 @@ DROPPED_REQUEST_S = 24 * 3600
 ACCURACY = 10000
 
 
-def as_of_date(raw: Column) -> Column:
-    """An as-of date written as YYYY-MM-DD or YYYYMMDD; anything else is null."""
+def landed_date(raw: Column) -> Column:
+    """A date written as YYYY-MM-DD or YYYYMMDD; anything else is null."""
     s = strip_ws(raw)
-    return F.coalesce(F.try_to_date(s, "yyyy-MM-dd"), F.try_to_date(s, "yyyyMMdd"))
+    return F.coalesce(F.when(s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")),
+                      F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd")))
 
 
 def listing_landing_lag(listings: DataFrame, late_days: int = LATE_LANDING_DAYS) -> DataFrame:
@@ -30,7 +32,7 @@ def listing_landing_lag(listings: DataFrame, late_days: int = LATE_LANDING_DAYS)
     median and 90th percentile and the maximum of the landing lag in days,
     and rows landing more than ``late_days`` late.  The percentile sketches
     merge map-side, so a file holding a large share of rows never gathers."""
-    lag = F.datediff(F.to_date("landed_at"), as_of_date(F.col("as_of_date")))
+    lag = F.datediff(F.to_date("landed_at"), landed_date(F.col("as_of_date")))
     df = listings.select("source_file", lag.alias("lag_days"))
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count("lag_days").alias("dated_rows"),
@@ -79,3 +81,54 @@ def region_demand_vs_supply(shops_view: DataFrame, requests: DataFrame) -> DataF
                       F.coalesce("shops", F.lit(0)).alias("shops"),
                       (F.coalesce("requests", F.lit(0)) / F.col("shops")).alias("requests_per_shop"),
                       "p50_nearest_m")
+
+
+def shop_openings_closures_monthly(listings: DataFrame) -> DataFrame:
+    """Per province and calendar month: shops registered, shops closed, and shops
+    operating at the month's end, from the first to the last month with either.
+
+    Rows landed more than once count once.  A shop without a readable
+    registration date never operates; without a closure date it never stops."""
+    shops = listings.groupBy("source_file", "row_no").agg(F.max(landed_date(F.col("registered_on"))).alias("registered"),
+                                                          F.max(landed_date(F.col("closed_on"))).alias("left"))
+    opened, closed = (F.trunc(c, "month") for c in ("registered", "left"))
+
+    def event(month: Column, opens: int, closes: int, change: int) -> Column:
+        return F.struct(month.cast("date").alias("month"), F.lit(opens).alias("opened"), F.lit(closes).alias("closed"),
+                        F.lit(change).alias("change"))
+
+    # A shop stops operating when it closes, but not before it has started.
+    stops = F.when(opened.isNotNull() & closed.isNotNull(), F.greatest(opened, closed))
+    events = with_region(shops).select("sido", F.inline(F.array(
+        event(opened, 1, 0, 1), event(closed, 0, 1, 0), event(stops, 0, 0, -1)))).where("month is not null")
+    monthly = events.groupBy("sido", "month").agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "change")])
+    months = monthly.groupBy("sido").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "sido", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    # One row per month and province, whatever the number of shops.
+    filled = months.join(monthly.withColumnRenamed("sido", "_sido").withColumnRenamed("month", "_month"),
+                         F.col("sido").eqNullSafe(F.col("_sido")) & (F.col("month") == F.col("_month")), "left")
+    filled = filled.select("sido", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("opened", "closed", "change")])
+    return filled.select("sido", "month", "opened", "closed",
+                         F.sum("change").over(Window.partitionBy("sido").orderBy("month")).alias("operating"))
+
+
+# The steps from the portal's list to the stored shops, in order.
+LINEAGE_STAGES = ["listed", "downloadable", "loaded", "landed", "mappable", "stored"]
+
+
+def region_lineage(regions: DataFrame, named: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """Per district, how much of it each stage holds and the first stage with nothing.
+
+    ``named`` maps each stage before the last to its items, one row each, with a
+    ``source_file`` name that tells the district; ``stored`` has the shops with
+    their province and district.  Every district of ``regions`` or of any stage
+    has a row.  Each stage is counted before the counts are put together."""
+    pair = ["sido", "sigungu"]
+    counts = regions.select(*pair, F.lit(None).cast("string").alias("stage"), F.lit(0).cast("long").alias("n"))
+    for stage, items in named.items():
+        per_file = items.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.unionByName(with_region(per_file).select(*pair, F.lit(stage).alias("stage"), "n"))
+    counts = counts.unionByName(stored.groupBy(*pair).agg(F.lit("stored").alias("stage"), F.count(F.lit(1)).alias("n")))
+    out = counts.groupBy(*pair).agg(*[
+        F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("n"))), F.lit(0)).alias(stage) for stage in LINEAGE_STAGES])
+    return out.withColumn("lost_at", F.coalesce(*[F.when(F.col(stage) == 0, F.lit(stage)) for stage in LINEAGE_STAGES]))

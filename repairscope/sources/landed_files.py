@@ -14,13 +14,14 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairscope.functions import region
-from repairscope.operators.cleaning import with_address, with_region
+from repairscope.operators.cleaning import ADDRESS_HEADERS, ADMIN_HEADERS, with_address, with_region
 
 # Source headers the consolidated table keeps, with their engine names:
 # shop name, repair type, road address, lot address, latitude, longitude,
@@ -69,27 +70,39 @@ def _value(v: str) -> str | None:
     return None if v == "" or v in NA_TOKENS else v
 
 
+def read_records(text: str) -> tuple[list[str], Iterator[tuple[int, list[str]]]]:
+    """(header, (row_no, fields) per record) of a CSV text; blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)  # an unclosed quote can make the rest of a file one field
+    reader = csv.reader(io.StringIO(text, newline=""))
+    return next(reader, []), enumerate(record for record in reader if record)
+
+
 def parse_records(text: str) -> Iterator[tuple[int, list[str | None]]]:
     """(row_no, values in SOURCE_FIELDS order) per CSV record, bound by the
-    file's own header; blank lines are skipped and short records padded."""
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return
+    file's own header; short records are padded."""
+    header, records = read_records(text)
     position: dict[str, int] = {}
     for i, name in enumerate(header):
         position.setdefault(name, i)
     picks = [position.get(h) for h in SOURCE_FIELDS]
-    row_no = 0
-    for record in reader:
-        if not record:
-            continue
+    for row_no, record in records:
         yield row_no, [(_value(record[i]) if i is not None and i < len(record) else None) for i in picks]
-        row_no += 1
+
+
+def field_names(header: list[str]) -> list[str]:
+    """One name per column: an empty header is named after its position, a repeated
+    one gets the next free number."""
+    names, taken = [], set(header)
+    for i, name in enumerate(header):
+        name = name or f"Unnamed: {i}"
+        number, unique = 1, name
+        while unique in names or number > 1 and unique in taken:
+            unique, number = f"{name}.{number}", number + 1
+        names.append(unique)
+    return names
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(2**31 - 1)  # an unclosed quote can make the rest of a file one field
     columns = ["path", "row_no", *_FIELD_NAMES, "error"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
@@ -139,8 +152,45 @@ def consolidate_source_files(files: DataFrame) -> DataFrame:
     return consolidate(decode_files(files))
 
 
+def _checked_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"path": batch["path"], "error": [decode_text(content)[1] for content in batch["content"]]})
+
+
+def _checked_files(files: DataFrame) -> DataFrame:
+    """(path, error) per landed CSV file, from its encoding alone."""
+    return csv_files(files).select("path", "content").mapInPandas(_checked_batches, "path string, error string")
+
+
 def rejected_source_files(files: DataFrame) -> DataFrame:
-    return rejected(decode_files(files))
+    return rejected(_checked_files(files))
+
+
+def loadable_files(files: DataFrame) -> DataFrame:
+    """(path, source_file) of the landed CSV files that can be loaded, also those without records."""
+    return _checked_files(files).where("error is null").select("path", region.base_name(F.col("path")).alias("source_file"))
+
+
+def _field_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    dropped = {*ADMIN_HEADERS, *ADDRESS_HEADERS}
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            text, error = decode_text(content)
+            if error is not None:
+                continue
+            header, records = read_records(text)
+            names = field_names(header)
+            while chunk := list(islice(records, CHUNK_ROWS)):
+                fields = [{name: value for name, value in zip(names, map(_value, record)) if name not in dropped and value is not None}
+                          for _, record in chunk]
+                yield pd.DataFrame({"path": path, "row_no": [row_no for row_no, _ in chunk], "fields": fields})
+
+
+def consolidate_all_columns(files: DataFrame) -> DataFrame:
+    """Every record of every loadable file with all its non-null fields by header,
+    known or not, except the administrative and source address columns."""
+    rows = csv_files(files).select("path", "content").mapInPandas(_field_batches, "path string, row_no long, fields map<string,string>")
+    return rows.select("path", region.base_name(F.col("path")).alias("source_file"), "row_no", "fields")
 
 
 def scan_csv_directory(spark: SparkSession, directory: str) -> DataFrame:

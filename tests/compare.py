@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -40,6 +41,8 @@ def _norm(v):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     if v is pd.NaT:
         return None
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     try:

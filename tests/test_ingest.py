@@ -5,11 +5,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from repairscope.plans import ingest
 from repairscope.sources import landed_files
 from repairscope.sources.csv_io import read_consolidated_csv
-from repairscope.sources.store import read_table
+from repairscope.sources.store import read_table, write_table
 
 NA = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "<NA>", "#N/A", ""]
 HEADERS = {"자동차정비업체명": "shop_name", "자동차정비업체종류": "repair_type_raw", "소재지도로명주소": "road_address",
@@ -100,8 +101,8 @@ def test_nothing_loaded_writes_nothing(spark, tmp_path):
     files = _files(spark, [("/in/A_empty.csv", b""), ("/in/A_bad.csv", b"\xff\xfe\xfa")])
     out = str(tmp_path / "never")
     with pytest.raises(ingest.NothingLoaded):
-        ingest.run_consolidation(files, out)
-    assert not os.path.exists(out)
+        ingest.run_consolidation(files, out, str(tmp_path / "store"))
+    assert not os.path.exists(out) and not os.path.exists(tmp_path / "store")
 
 
 def test_very_long_field_loads(spark):
@@ -111,3 +112,33 @@ def test_very_long_field_loads(spark):
                                    ("a/서울_강남_y.csv", bytearray((header + "나,z\n").encode()))], "path string, content binary")
     got = {r.shop_name: len(r.remarks) for r in landed_files.consolidate_source_files(files).collect()}
     assert got == {"가": 200_000, "나": 1}
+
+
+def test_all_columns_are_kept_by_header(spark):
+    """Made up for the test: repeated, empty, unknown and administrative headers."""
+    text = "\ufeff위도,x,x,,면적,x.1,소재지도로명주소\n1,a,b,c,9,d,R\n\n2,NA\n"
+    files = _files(spark, [("/in/A_B_x.csv", text.encode()), ("/in/A_empty.csv", b""), ("/in/A_header.csv", "x\n".encode()),
+                           ("/in/A_none.csv", "면적\n3\n".encode())])
+    got = {(r.source_file, r.row_no): r.fields for r in landed_files.consolidate_all_columns(files).collect()}
+    assert got == {("A_B_x.csv", 0): {"위도": "1", "x": "a", "x.2": "b", "Unnamed: 3": "c", "x.1": "d"},
+                   ("A_B_x.csv", 1): {"위도": "2"}, ("A_none.csv", 0): {}}
+    assert {r.source_file for r in landed_files.loadable_files(files).collect()} == {"A_B_x.csv", "A_header.csv", "A_none.csv"}
+
+
+def test_directory_from_files(spark, tmp_path):
+    """Made-up files, of which one can't be loaded."""
+    header = "자동차정비업체명,위도,경도,자동차정비업체종류,운영시작시각\n"
+    files = _files(spark, [("/b/A_Y_x.csv", (header + "kia one,1,2,2,09:00\nno place,,2,1,\n").encode()),
+                           ("/a/A_X_x.csv", (header + "two,3,4,,\n,5,6,1,9\n").encode()), ("/a/A_bad.csv", b"\xff\xfe\xfa")])
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    write_table(files.withColumn("modification_time", F.lit(None).cast("timestamp_ntz")), source, "source_files")
+    write_table(spark.createDataFrame([(0, "Kia"), (1, "One")], "brand_id long, brand_name string"), source, "brand")
+    write_table(spark.createDataFrame([(1, "one"), (0, "kia"), (7, "two")], "brand_id long, keyword string"), source, "brand_keyword")
+    ingest.run_directory_build(spark, source, target)
+    rows = ingest.build_directory_from_files(spark, source).orderBy("shop_id").collect()
+    assert [(r.shop_id, r.region_id, r.sigungu, r.shop_name, r.repair_type_code, r.open_time, r.brand_id) for r in rows] == [
+        (1, 1, "X", "two", 99, None, None), (2, 1, "X", None, 1, None, None), (3, 2, "Y", "kia one", 2, 32400, 0)]
+    assert read_table(spark, target, "shop").count() == 3 and read_table(spark, target, "shop_region").count() == 2
+    assert [tuple(r) for r in read_table(spark, target, "shop_brand").collect()] == [(3, 0)]
+    assert read_table(spark, target, "directory_load").first().asDict() == {
+        "shops": 3, "regions": 2, "brand_links": 1, "records": 4, "rejected_files": 1}

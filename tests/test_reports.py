@@ -5,8 +5,10 @@ import math
 import pandas as pd
 
 from repairscope.functions.geo import haversine_py
+from repairscope.operators import reports as operators
 from repairscope.plans import reports
 from repairscope.sources.store import table_path
+from tests.compare import assert_same, duckdb_frame
 
 
 def _within_rank(values, q, got):
@@ -71,3 +73,30 @@ def test_region_demand_vs_supply(spark, sf0001):
     assert set(got) == keys
     for k in keys:
         assert (got[k].requests, got[k].shops) == (demand.get(k, 0), supply.get(k, 0))
+
+
+def test_openings_and_closures(spark, sf001, odd_dir):
+    for store in (sf001, odd_dir):
+        assert_same(reports.shop_openings_closures_monthly(spark, store),
+                    duckdb_frame(store, reports.SHOP_OPENINGS_CLOSURES_MONTHLY_SQL))
+
+
+def test_shops_closed_before_their_registration_never_operate(spark):
+    """Made-up listings: an ordinary one landed twice, one closed too early, one without registration."""
+    rows = [("A_x.csv", 1, "2020-01-31", "20200301"), ("A_x.csv", 1, "2020-01-31", "20200301"),
+            ("A_x.csv", 2, "2020-03-05", "2020-02-01"), ("A_x.csv", 3, "2020-02-30", " 2020-02-02 "), ("B_x.csv", 1, "2020-1-1", None)]
+    listings = spark.createDataFrame(rows, "source_file string, row_no long, registered_on string, closed_on string")
+    got = operators.shop_openings_closures_monthly(listings).orderBy("month").collect()
+    assert [(r.sido, str(r.month), r.opened, r.closed, r.operating) for r in got] == [
+        ("A", "2020-01-01", 1, 0, 1), ("A", "2020-02-01", 0, 2, 1), ("A", "2020-03-01", 1, 1, 0)]
+
+
+def test_lineage_names_the_first_empty_stage(spark):
+    regions = spark.createDataFrame([("A", "X"), ("A", "Y")], "sido string, sigungu string")
+    files = spark.createDataFrame([("A_X_t.csv",), ("A_X_t.csv",), ("B_t",)], "source_file string")
+    named = {stage: files for stage in operators.LINEAGE_STAGES[:-1]} | {"landed": files.where("source_file = 'B_t'")}
+    got = {(r.sido, r.sigungu): (r.listed, r.landed, r.stored, r.lost_at) for r in
+           operators.region_lineage(regions, named, regions.limit(1)).collect()}
+    assert got[("A", "Y")][0] == 0 and got[("A", "Y")][3] == "listed"
+    assert got[("A", "X")][:2] == (2, 0) and got[("A", "X")][3] == "landed"
+    assert got[("B", "B")] == (1, 1, 0, "stored")
