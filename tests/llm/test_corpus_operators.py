@@ -96,6 +96,15 @@ def test_spelling_probabilities_add_up_to_one_at_most(spark):
     assert 0.3 < total < 1
 
 
+def test_spelling_counts_are_the_same_over_any_partitions(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ADDED_AT_ONCE", 3)
+    words = spark.range(200).select(F.col("id").cast("string").cast("binary").alias("word"))
+    spread, single = (language_model.train_speller(words.repartition(n)) for n in (8, 1))
+    assert (spread.counts == single.counts).all()
+    assert spread.counts.sum() > 0
+    assert spread.refined.sum() == single.refined.sum()
+
+
 def test_pipeline_keeps_columns_and_returns_token_places(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     names = [name for name, _ in corpus_pipeline.STAGES]
