@@ -88,6 +88,22 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, sf001):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_tells_fluent_from_shuffled_texts(spark):
+    # Sentences made up for the test.
+    parts = [("the old man", "a young girl", "my big dog"), ("walks slowly", "looks often", "runs quickly"), ("to the", "round a", "past my"),
+             ("green house", "long river", "small garden")]
+    fluent = [" ".join(p[(i // 3**k + i // 81 * k) % 3] for k, p in enumerate(parts)) for i in range(600)]
+    held = [i for i in range(600) if zlib.crc32(str(i).encode()) % 10 == 0]
+    spare = (j for j in range(1000, 9000) if zlib.crc32(str(j).encode()) % 10 == 0)
+    twins = dict(zip(spare, held))
+    shuffled = [(j, " ".join(sorted(fluent[i].split(), key=lambda w: zlib.crc32(w.encode()))), "en") for j, i in twins.items()]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(fluent)] + shuffled, "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in language_model.score_documents(docs, by="lang").collect()}
+    assert len(twins) == len(held) > 30
+    assert all(rows[i].held_out and rows[j].held_out and abs(rows[i].base_score - rows[j].base_score) < 1e-6 for j, i in twins.items())
+    assert all(rows[i].score > rows[j].score + 3 for j, i in twins.items())
+
+
 def test_spelling_probabilities_add_up_to_one_at_most(spark):
     words = spark.createDataFrame([(w,) for w in (b"a", b"ab", b"ba", b"bb", b"")], "word binary")
     speller = language_model.train_speller(words)
