@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -71,33 +72,61 @@ def _windows(shape: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarray,
     return usable, hashes[usable]
 
 
+def window_size(tokens: int, size: int) -> int:
+    """Tokens in a window of an item.  One changed word leaves half of the windows
+    whole if there are three windows' worth of tokens, so short items have shorter
+    ones.  Items shorter than ``size`` are matched whole."""
+    return tokens if tokens < size else min(size, max(SHORTEST, (tokens + 1) // 3))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Every template window of every item: (item_id, length, item_pos, window, item_values)."""
+    """Every template window of every item: (item_id, length, reach, item_pos, window, item_values).
+
+    ``reach`` is how far apart alignments of the item may be to count together."""
 
     def cut(columns):
         codes = _Codes()
         for item, text in zip(columns["item_id"], columns["text"]):
             shape, values = template(text, codes)
-            n = min(size, len(shape))
+            n = window_size(len(shape), size)
             if item is None or n < SHORTEST:
                 continue
             at, hashes = _windows(shape, values, n)
-            yield {"item_id": [item] * len(at), "length": [n] * len(at), "item_pos": at, "window": hashes.view(np.int64),
+            yield {"item_id": [item] * len(at), "length": [n] * len(at), "reach": [max(size, len(shape) // 2)] * len(at),
+                   "item_pos": at, "window": hashes.view(np.int64),
                    "item_values": [values[i:i + n][values[i:i + n] != 0].view(np.int64) for i in at]}
 
     return map_columns(benchmark.select("item_id", "text").distinct(), cut,
-                       "item_id long, length int, item_pos int, window long, item_values array<long>")
+                       "item_id long, length int, reach int, item_pos int, window long, item_values array<long>")
+
+
+def _joined_alignments(columns: dict[str, list]) -> Iterator[dict]:
+    """Coverage by neighbouring alignments together, the largest first; those that
+    replace a value otherwise than the larger ones are left out."""
+    shares, same = [], []
+    for alignments, total in zip(columns["alignments"], columns["total"]):
+        positions, replaced = set(), {}
+        for part in sorted(alignments, key=lambda a: -len(a["positions"])):
+            slots = {slot["item_values"]: slot["values"] for slot in part["slots"]}
+            if all(replaced.get(old, new) == new for old, new in slots.items()):
+                positions.update(part["positions"])
+                replaced.update(slots)
+        shares.append(len(positions) / total)
+        same.append(all(old == new for old, new in replaced.items()))
+    yield {"doc_id": columns["doc_id"], "item_id": columns["item_id"], "coverage": shares, "same": same}
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, coverage: float = 0.5) -> DataFrame:
     """(doc_id, item_id, coverage, reworded) for every document that holds a benchmark item.
 
     Texts become templates: numbers, units and names turn into typed
-    placeholders.  A document holds an item if, in one alignment, at least the
-    share ``coverage`` of the item's windows of ``size`` tokens occur in it, and
-    every value behind a placeholder is always replaced by the same value.
-    ``reworded`` tells that values were replaced.  Items shorter than a window
-    are matched whole, down to four tokens; still shorter ones are no evidence.
+    placeholders.  A document holds an item if at least the share ``coverage`` of
+    the item's windows of ``size`` tokens (fewer for short items) occur in it, and
+    every value behind a placeholder is always replaced by the same value.  The
+    windows may lie in several alignments near each other, as words put in or left
+    out shift the rest.  ``reworded`` tells that values were replaced.  Items
+    shorter than a window are matched whole, down to four tokens; still shorter
+    ones are no evidence.
 
     A bit filter of fixed size, made from the benchmark, picks the documents'
     windows worth joining.  A very large benchmark only makes it less selective.
@@ -129,14 +158,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
                        "doc_id long, length int, pos int, window long, values array<long>")
     aligned = hits.join(windows, ["window", "length"]).groupBy(
         "doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
-        F.countDistinct("item_pos").alias("matched"),
+        F.max("reach").alias("reach"), F.collect_set("item_pos").alias("positions"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"))
-    totals = windows.groupBy("item_id").agg(F.countDistinct("item_pos").alias("total"))
-    share = F.col("matched") / F.col("total")
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_values")))
-    held = aligned.join(totals, "item_id").where((share >= coverage) & consistent)
-    reworded = F.exists("slots", lambda s: s["item_values"] != s["values"])
-    best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct(share.alias("coverage"), (~reworded).alias("same"))).alias("best"))
+    # Alignments up to ``reach`` apart share one of two overlapping stretches.
+    stretch = F.floor(F.col("shift") / F.col("reach"))
+    near = aligned.where(consistent).withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).groupBy(
+        "doc_id", "item_id", "stretch").agg(
+        F.sum(F.size("positions")).alias("most"), F.collect_list(F.struct("positions", "slots")).alias("alignments"))
+    totals = windows.groupBy("item_id").agg(F.countDistinct("item_pos").alias("total"))
+    likely = near.join(totals, "item_id").where(F.col("most") / F.col("total") >= coverage)
+    held = map_columns(likely.select("doc_id", "item_id", "total", "alignments"), _joined_alignments,
+                       "doc_id long, item_id long, coverage double, same boolean").where(F.col("coverage") >= coverage)
+    best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "same")).alias("best"))
     return best.select("doc_id", "item_id", "best.coverage", (~F.col("best.same")).alias("reworded"))
 
 

@@ -28,6 +28,17 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_questions_with_a_word_put_in_left_out_or_changed_are_found(spark):
+    # Texts made up for the test.
+    short = "we want to know how many people came here by train and how many of them left again"
+    texts = [ITEM.replace("How many", "How very many"), ITEM.replace("of them ", "them "), short.replace("by train", "by bus"),
+             "we want to know how many people there are and who left again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, ITEM), (2, short)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, bench).collect()}
+    assert found == {(0, 1), (1, 1), (2, 2)}
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
