@@ -22,6 +22,7 @@ LITERAL, NUMBER, UNIT, NAME = 0, 1, 2, 3
 END = 0
 SHORTEST = 4
 FILTER_BITS = 1 << 22
+FILTER_SHIFTS = (0, 32)  # each window has two bits
 
 
 class _Codes(dict):
@@ -38,14 +39,14 @@ class _Codes(dict):
             code = END
         else:
             kind = NUMBER if token[0].isdigit() else UNIT if token in UNITS else NAME if token[0].isupper() else LITERAL
-            code = self.words[token.lower()] & ~3 | kind or 4
+            code = self.words[token.lower()] & ~3 | 4 | kind
         self[token] = code
         return code
 
 
-def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """The text's tokens with typed placeholders, and the value behind each
-    placeholder (0 for literal words).
+def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's tokens with typed placeholders, the value behind each placeholder
+    (0 for literal words), and the plain tokens in lower case.
 
     Numbers, units after a number, and capitalised words inside a sentence
     are placeholders.  Other words are compared in lower case."""
@@ -53,23 +54,33 @@ def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
     packed = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
     words = np.flatnonzero(packed != END)
     if not len(words):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     starts = np.r_[True, packed[:-1] == END][words]
     packed = packed[words]
     kind, value = packed & np.uint64(3), packed >> np.uint64(2)
     after_number = np.r_[False, kind[:-1] == NUMBER]
     slot = (kind == NUMBER) | (kind == UNIT) & after_number | (kind == NAME) & ~starts
-    return np.where(slot, kind, value), np.where(slot, value, np.uint64(0))
+    return np.where(slot, kind, value), np.where(slot, value, np.uint64(0)), value
 
 
-def _windows(shape: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows of n tokens, at least half of them literal."""
-    hashes = window_hashes(shape, n)
-    if not len(hashes):
-        return np.empty(0, np.int64), hashes
+def _windows(shape: np.ndarray, values: np.ndarray, plain: np.ndarray, sizes: list[int]) -> Iterator[dict]:
+    """The windows of a template with at least half of their tokens literal, and all
+    windows of its plain tokens, of each of the ``sizes``.
+
+    Plain windows find copies that are mostly numbers and names, and those in which
+    a word is a name in one place and begins a sentence in another."""
     slots = np.r_[0, np.cumsum(values != 0)]
-    usable = np.flatnonzero(2 * (slots[n:] - slots[:-n]) <= n)
-    return usable, hashes[usable]
+    for n in sizes:
+        if n > len(shape):
+            continue
+        usable = np.flatnonzero(2 * (slots[n:] - slots[:-n]) <= n)
+        yield {"plain": False, "length": n, "at": usable, "window": window_hashes(shape, n)[usable], "values": values}
+        yield {"plain": True, "length": n, "at": np.arange(len(plain) - n + 1), "window": window_hashes(plain, n), "values": np.zeros_like(values)}
+
+
+def _behind(values: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
+    """The values behind the placeholders of each window."""
+    return [values[i:i + n][values[i:i + n] != 0].view(np.int64) for i in at]
 
 
 def window_size(tokens: int, size: int) -> int:
@@ -80,24 +91,26 @@ def window_size(tokens: int, size: int) -> int:
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Every template window of every item: (item_id, length, reach, item_pos, window, item_values).
+    """Every window of every item: (item_id, plain, length, reach, item_pos, window, item_values).
 
     ``reach`` is how far apart alignments of the item may be to count together."""
 
     def cut(columns):
         codes = _Codes()
         for item, text in zip(columns["item_id"], columns["text"]):
-            shape, values = template(text, codes)
-            n = window_size(len(shape), size)
-            if item is None or n < SHORTEST:
+            if item is None:
                 continue
-            at, hashes = _windows(shape, values, n)
-            yield {"item_id": [item] * len(at), "length": [n] * len(at), "reach": [max(size, len(shape) // 2)] * len(at),
-                   "item_pos": at, "window": hashes.view(np.int64),
-                   "item_values": [values[i:i + n][values[i:i + n] != 0].view(np.int64) for i in at]}
+            parts = template(text, codes)
+            tokens = len(parts[0])
+            n = window_size(tokens, size)
+            for found in _windows(*parts, [n] if n >= SHORTEST else []):
+                at = found["at"]
+                yield {"item_id": [item] * len(at), "plain": [found["plain"]] * len(at), "length": [n] * len(at),
+                       "reach": [max(size, tokens // 2)] * len(at), "item_pos": at, "window": found["window"].view(np.int64),
+                       "item_values": _behind(found["values"], at, n)}
 
     return map_columns(benchmark.select("item_id", "text").distinct(), cut,
-                       "item_id long, length int, reach int, item_pos int, window long, item_values array<long>")
+                       "item_id long, plain boolean, length int, reach int, item_pos int, window long, item_values array<long>")
 
 
 def _joined_alignments(columns: dict[str, list]) -> Iterator[dict]:
@@ -124,9 +137,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
     the item's windows of ``size`` tokens (fewer for short items) occur in it, and
     every value behind a placeholder is always replaced by the same value.  The
     windows may lie in several alignments near each other, as words put in or left
-    out shift the rest.  ``reworded`` tells that values were replaced.  Items
-    shorter than a window are matched whole, down to four tokens; still shorter
-    ones are no evidence.
+    out shift the rest.  ``reworded`` tells that values were replaced.  The same
+    share of the item's plain words, numbers and names, in lower case, is enough
+    too, so every exact copy is found.  Items shorter than a window are matched
+    whole, down to four tokens; still shorter ones are no evidence.
 
     A bit filter of fixed size, made from the benchmark, picks the documents'
     windows worth joining.  A very large benchmark only makes it less selective.
@@ -135,7 +149,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
     lengths = [row.length for row in windows.select("length").distinct().collect()]  # size values at most
     bits = np.zeros(FILTER_BITS, bool)
     # At most FILTER_BITS rows, however large the benchmark is.
-    set_bits = windows.select(F.col("window").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit")).distinct().toArrow()
+    places = [F.shiftrightunsigned("window", shift).bitwiseAND(FILTER_BITS - 1).cast("int") for shift in FILTER_SHIFTS]
+    set_bits = windows.select(F.explode(F.array(*places)).alias("bit")).distinct().toArrow()
     bits[set_bits.column("bit").to_numpy()] = True
     packed = np.packbits(bits)
 
@@ -144,30 +159,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
         for doc, text in zip(columns["doc_id"], columns["text"]):
             if doc is None or not text:
                 continue
-            shape, values = template(text, codes)
-            for n in lengths:
-                at, hashes = _windows(shape, values, n)
-                bit = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                hit = packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
-                at, hashes = at[hit], hashes[hit]
+            for found in _windows(*template(text, codes), lengths):
+                n, hashes = found["length"], found["window"]
+                hit = np.ones(len(hashes), bool)
+                for bit in ((hashes >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)).astype(np.int64) for shift in FILTER_SHIFTS):
+                    hit &= packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
+                at = found["at"][hit]
                 if len(at):
-                    yield {"doc_id": [doc] * len(at), "length": [n] * len(at), "pos": at, "window": hashes.view(np.int64),
-                           "values": [values[i:i + n][values[i:i + n] != 0].view(np.int64) for i in at]}
+                    yield {"doc_id": [doc] * len(at), "plain": [found["plain"]] * len(at), "length": [n] * len(at), "pos": at,
+                           "window": hashes[hit].view(np.int64), "values": _behind(found["values"], at, n)}
 
     hits = map_columns(docs.select("doc_id", "text"), scan,
-                       "doc_id long, length int, pos int, window long, values array<long>")
-    aligned = hits.join(windows, ["window", "length"]).groupBy(
-        "doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
+                       "doc_id long, plain boolean, length int, pos int, window long, values array<long>")
+    aligned = hits.join(windows, ["window", "length", "plain"]).groupBy(
+        "doc_id", "item_id", "plain", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
         F.max("reach").alias("reach"), F.collect_set("item_pos").alias("positions"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_values")))
     # Alignments up to ``reach`` apart share one of two overlapping stretches.
     stretch = F.floor(F.col("shift") / F.col("reach"))
     near = aligned.where(consistent).withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).groupBy(
-        "doc_id", "item_id", "stretch").agg(
+        "doc_id", "item_id", "plain", "stretch").agg(
         F.sum(F.size("positions")).alias("most"), F.collect_list(F.struct("positions", "slots")).alias("alignments"))
-    totals = windows.groupBy("item_id").agg(F.countDistinct("item_pos").alias("total"))
-    likely = near.join(totals, "item_id").where(F.col("most") / F.col("total") >= coverage)
+    totals = windows.groupBy("item_id", "plain").agg(F.countDistinct("item_pos").alias("total"))
+    likely = near.join(totals, ["item_id", "plain"]).where(F.col("most") / F.col("total") >= coverage)
     held = map_columns(likely.select("doc_id", "item_id", "total", "alignments"), _joined_alignments,
                        "doc_id long, item_id long, coverage double, same boolean").where(F.col("coverage") >= coverage)
     best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "same")).alias("best"))

@@ -39,6 +39,16 @@ def test_questions_with_a_word_put_in_left_out_or_changed_are_found(spark):
     assert found == {(0, 1), (1, 1), (2, 2)}
 
 
+def test_copies_of_numbers_and_names_are_found(spark):
+    # Texts made up for the test.
+    items = ["In 1912 Anna Berg, Carla Dorn and Emil Falk 12 34 56 78", "Where does the river end"]
+    docs = spark.createDataFrame([(0, f"Before. {items[0]}"), (1, f"Question: {items[1]}?"), (2, "In 1913 Otto Berg 12 34")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.reworded) for r in decontamination.find_contamination(docs, bench).collect())
+    assert found == [(0, 0, False), (1, 1, False)]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
