@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -23,10 +23,15 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
 PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+SIMPLE = {"n": "\n", "r": "\r", "t": "\t", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "0": "\0", "\\": "\\", "'": "'", '"': '"'}
+ANY_ESCAPE = re.compile(ESCAPE.pattern + r"""|\\([nrtabfv0\\'"])""")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
              (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
              (b"\xfd7zXZ", lzma.LZMADecompressor), (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()))
+MAGIC = re.compile(b"|".join(re.escape(magic) for magic, _ in UNPACKERS))
+# Any secret, and any encoding of one, has at least twelve such characters in a row.
+WORTH_A_LOOK = re.compile(rb"[\t\n\r -~]{12}|" + MAGIC.pattern)
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -41,24 +46,35 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _readable(raw: bytes) -> str | None:
-    """The bytes as text, if they are UTF-8 without control characters."""
-    try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c >= " " or c in "\t\n\r" for c in text) else None
+def _text(raw: bytes) -> str:
+    """The bytes as text; those that aren't UTF-8 become surrogates, from which ``_raw`` restores them."""
+    return raw.decode("utf-8", "surrogateescape")
 
 
-def _unpacked(raw: bytes) -> bytes | None:
-    """The content of compressed bytes; of a damaged stream nothing."""
-    for magic, unpacker in UNPACKERS:
-        if raw.startswith(magic):
+def _raw(text: str) -> bytes:
+    try:
+        return text.encode("utf-8", "surrogateescape")
+    except UnicodeEncodeError:  # other surrogates, from escapes
+        return re.sub("[\ud800-\udc7f\udd00-\udfff]", "?", text).encode("utf-8", "surrogateescape")
+
+
+def _unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, content) of the compressed data anywhere in the bytes.  Streams
+    that follow each other are joined; of a damaged stream there is nothing."""
+    at = 0
+    while found := MAGIC.search(raw, at):
+        content, rest = [], raw[found.start():]
+        while unpacker := next((make for magic, make in UNPACKERS if rest.startswith(magic)), None):
+            stream = unpacker()
             try:
-                return unpacker().decompress(raw)
+                content.append(stream.decompress(rest))
             except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError, EOFError, ValueError):
-                return None
-    return None
+                break
+            # Streams may be padded with zeros.
+            rest = stream.unused_data.lstrip(b"\0")
+        at = len(raw) - len(rest) if content else found.start() + 1
+        if any(content):
+            yield found.start(), at, b"".join(content)
 
 
 class _Layer:
@@ -105,29 +121,38 @@ class _Layer:
         return _Layer("".join(text), marks, starts, ends, steps)
 
 
-def _decoded_layers(layer: _Layer):
-    """The layers one decoding step below: percent signs, escapes, and Base64 with or without compression."""
+def _unescaped(escape: re.Match) -> str:
+    if escape[1]:
+        return chr(int(escape[1], 16))
+    return _text(bytes.fromhex(escape[2])) if escape[2] else SIMPLE[escape[3]]
+
+
+def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
+    """The layers one decoding step below: percent signs, escapes, Base64 and compressed data."""
     text = layer.text
     if "%" in text:
-        parts = [(m.start(), m.end(), bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")) for m in PERCENT.finditer(text)]
+        parts = [(m.start(), m.end(), _text(bytes.fromhex(m[0].replace("%", "")))) for m in PERCENT.finditer(text)]
         if parts:
             yield layer.replaced(parts)
     if "\\u" in text or "\\x" in text:
-        parts = [(m.start(), m.end(), chr(int(m[1] or m[2], 16))) for m in ESCAPE.finditer(text)]
-        if parts:
-            yield layer.replaced(parts)
+        # Bytes written as a literal also have escapes such as \n; in other texts these may be plain backslashes.
+        for escape in (ESCAPE, ANY_ESCAPE):
+            parts = [(m.start(), m.end(), _unescaped(m)) for m in escape.finditer(text)]
+            if parts:
+                yield layer.replaced(parts)
+
+    def below(raw: bytes, start: int, end: int) -> Iterator[_Layer]:
+        if WORTH_A_LOOK.search(raw):
+            first, last = layer.original(start, end)
+            yield _Layer(_text(raw), [0], [first], [last], [0])
+
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        while (inner := _unpacked(raw)) is not None:
-            raw = inner
-        if decoded := _readable(raw):
-            yield _Layer(decoded, [0], [layer.original(*m.span())[0]], [layer.original(*m.span())[1]], [0])
+        if len(body) % 4 != 1:
+            yield from below(base64.b64decode(body + "=" * (-len(body) % 4)), *m.span())
+    raw = _raw(text)
+    for start, end, content in _unpacked(raw):
+        yield from below(content, len(_text(raw[:start])), min(len(_text(raw[:end])), len(text)))
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

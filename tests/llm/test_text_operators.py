@@ -1,12 +1,16 @@
 """Token counts, token files, secrets, URL rules and neighbours against plain versions, with odd rows."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import urllib.parse
+import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -71,6 +75,15 @@ def test_secrets_in_nested_layers(spark):
         (1, 1, "assign:0:20"), (1, 1, "assign:0:20"), (2, 0, "")]
 
 
+def test_secrets_in_compressed_bytes_of_any_encoding():
+    # Credentials made up for the test.
+    hidden = b"password=hunter22222"
+    for compress in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress):
+        packed = compress(b"first part, ") + compress(b"\0\xff " + hidden)
+        for text in (urllib.parse.quote(packed), "".join(f"\\x{b:02x}" for b in packed), repr(packed), base64.b64encode(packed).decode()):
+            assert {kind for _, kind, _ in secrets.all_spans(f"a {text} b")[1]} == {0}
+
+
 def test_longest_rule_wins_and_few_rules_are_checked(spark):
     rules = [Rule("org", "/", "allow"), Rule("example.org", "/en/1", "block"), Rule("*", "/ads/", "block")]
     cases = {"http://A.Example.ORG/en/12?x": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
