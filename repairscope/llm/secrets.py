@@ -26,6 +26,8 @@ ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 SIMPLE = {"n": "\n", "r": "\r", "t": "\t", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "0": "\0", "\\": "\\", "'": "'", '"': '"'}
 ANY_ESCAPE = re.compile(ESCAPE.pattern + r"""|\\([nrtabfv0\\'"])""")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A further line of wrapped Base64, with nothing else on it.
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\r\n\"'<)]|$))")
 UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
              (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
              (b"\xfd7zXZ", lzma.LZMADecompressor), (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()))
@@ -77,6 +79,17 @@ def _unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
             yield found.start(), at, b"".join(content)
 
 
+def _base64_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, characters) of the Base64 runs, with wrapped lines joined."""
+    at = 0
+    while found := BASE64.search(text, at):
+        lines, at = [found[0]], found.end()
+        while not lines[-1].endswith("=") and (line := NEXT_LINE.match(text, at)) and len(line[1].rstrip("=")) <= max(map(len, lines[:2])):
+            lines.append(line[1])
+            at = line.end()
+        yield found.start(), at, "".join(lines).rstrip("=").replace("-", "+").replace("_", "/")
+
+
 class _Layer:
     """A decoded text whose characters map back to spans of the original text."""
 
@@ -146,10 +159,12 @@ def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
             first, last = layer.original(start, end)
             yield _Layer(_text(raw), [0], [first], [last], [0])
 
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 != 1:
-            yield from below(base64.b64decode(body + "=" * (-len(body) % 4)), *m.span())
+    for start, end, body in _base64_runs(text):
+        # Characters before the encoded data, as of a path, may have shifted it.
+        for shift in range(4):
+            part = body[shift:]
+            part = part[:-1] if len(part) % 4 == 1 else part
+            yield from below(base64.b64decode(part + "=" * (-len(part) % 4)), start, end)
     raw = _raw(text)
     for start, end, content in _unpacked(raw):
         yield from below(content, len(_text(raw[:start])), min(len(_text(raw[:end])), len(text)))
@@ -182,8 +197,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     The counts and plain_spans are of secrets that stand openly in the text.
     ``spans`` adds those inside URL-encoded, backslash-escaped, Base64 and
-    compressed layers, nested in any order.  A secret in a Base64 run has the
-    run's whole span.  Spans are ``kind:start:end`` in code points with the end
+    compressed layers, nested in any order.  A secret in a Base64 run, which may
+    be wrapped over lines, has the run's whole span.  Spans are ``kind:start:end`` in code points with the end
     exclusive, by start and then kind (assign, access, hex), joined by commas.
 
     Null and empty texts have no secrets.  Every row has its own result."""

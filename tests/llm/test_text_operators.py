@@ -75,6 +75,19 @@ def test_secrets_in_nested_layers(spark):
         (1, 1, "assign:0:20"), (1, 1, "assign:0:20"), (2, 0, "")]
 
 
+def test_secrets_in_wrapped_and_shifted_base64():
+    # Credentials made up for the test.
+    hidden = "password=hunter22222"
+    wrapped = base64.encodebytes(f"{'some words ' * 4}and {hidden} and more {'words ' * 9}".encode()).decode().strip()
+    packed = base64.encodebytes(gzip.compress(bytes(range(256)) + hidden.encode())).decode().strip()
+    assert wrapped.count("\n") >= 1 and packed.count("\n") >= 3
+    for text in (wrapped, packed, packed.replace("\n", "\r\n")):
+        assert secrets.all_spans(f"x {text}\nplain words")[1] == [(2, 0, 2 + len(text))]
+    for path in ("r/", "ab/", "abc-", "abcd_"):
+        link = f"https://x.com/{path}{base64.urlsafe_b64encode(hidden.encode()).decode()}"
+        assert [kind for _, kind, _ in secrets.all_spans(link)[1]] == [0]
+
+
 def test_secrets_in_compressed_bytes_of_any_encoding():
     # Credentials made up for the test.
     hidden = b"password=hunter22222"
