@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairscope.llm.common import WordHashes, map_columns, window_hashes
+from repairscope.llm.common import WordHashes, map_columns
 from repairscope.session import materialize
 
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|\w+|[.!?\n]")
@@ -63,6 +63,16 @@ def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, n
     return np.where(slot, kind, value), np.where(slot, value, np.uint64(0)), value
 
 
+def _hashes(codes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
+    """Hashes of every n consecutive codes by n, each made from those of fewer codes."""
+    found, out = {}, np.zeros(len(codes), np.uint64)
+    for i in range(min(max(sizes, default=0), len(codes))):
+        out = out[:len(codes) - i] * np.uint64(0x9E3779B97F4A7C15) + codes[i:]
+        out ^= out >> np.uint64(29)
+        found[i + 1] = out
+    return found
+
+
 def _windows(shape: np.ndarray, values: np.ndarray, plain: np.ndarray, sizes: list[int]) -> Iterator[dict]:
     """The windows of a template with at least half of their tokens literal, and all
     windows of its plain tokens, of each of the ``sizes``.
@@ -70,12 +80,13 @@ def _windows(shape: np.ndarray, values: np.ndarray, plain: np.ndarray, sizes: li
     Plain windows find copies that are mostly numbers and names, and those in which
     a word is a name in one place and begins a sentence in another."""
     slots = np.r_[0, np.cumsum(values != 0)]
+    of_shape, of_plain = _hashes(shape, sizes), _hashes(plain, sizes)
     for n in sizes:
         if n > len(shape):
             continue
         usable = np.flatnonzero(2 * (slots[n:] - slots[:-n]) <= n)
-        yield {"plain": False, "length": n, "at": usable, "window": window_hashes(shape, n)[usable], "values": values}
-        yield {"plain": True, "length": n, "at": np.arange(len(plain) - n + 1), "window": window_hashes(plain, n), "values": np.zeros_like(values)}
+        yield {"plain": False, "length": n, "at": usable, "window": of_shape[n][usable], "values": values}
+        yield {"plain": True, "length": n, "at": np.arange(len(plain) - n + 1), "window": of_plain[n], "values": np.zeros_like(values)}
 
 
 def _behind(values: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
@@ -156,6 +167,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
 
     def scan(columns):
         codes = _Codes()
+        rows = {name: [] for name in ("doc_id", "plain", "length", "pos", "window", "values")}
         for doc, text in zip(columns["doc_id"], columns["text"]):
             if doc is None or not text:
                 continue
@@ -166,8 +178,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
                     hit &= packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
                 at = found["at"][hit]
                 if len(at):
-                    yield {"doc_id": [doc] * len(at), "plain": [found["plain"]] * len(at), "length": [n] * len(at), "pos": at,
-                           "window": hashes[hit].view(np.int64), "values": _behind(found["values"], at, n)}
+                    rows["doc_id"] += [doc] * len(at)
+                    rows["plain"] += [found["plain"]] * len(at)
+                    rows["length"] += [n] * len(at)
+                    rows["pos"] += at.tolist()
+                    rows["window"] += hashes[hit].view(np.int64).tolist()
+                    rows["values"] += _behind(found["values"], at, n)
+        yield rows
 
     hits = map_columns(docs.select("doc_id", "text"), scan,
                        "doc_id long, plain boolean, length int, pos int, window long, values array<long>")
