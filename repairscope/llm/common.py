@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -14,18 +15,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 WORD = re.compile(r"\w+")
+BYTES_AT_ONCE = 4_000_000
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about four million bytes, or of one row if that is longer."""
+    if batch.nbytes <= BYTES_AT_ONCE or batch.num_rows < 2:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _slices(batch.slice(0, half))
+        yield from _slices(batch.slice(half))
 
 
 def map_partitions(df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``function`` to each partition, given as an iterator of batches.
 
-    A batch is a dict of column name to list of Python values.  Values stay in
-    their own types (nulls are None, long ids stay integers).  The function
-    yields dicts of output columns."""
+    A batch is a dict of column name to list of Python values, of a few megabytes
+    unless a single row is longer.  Values stay in their own types (nulls are None,
+    long ids stay integers).  The function yields dicts of output columns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             yield {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +52,30 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], Iterable[di
     return map_partitions(df, lambda batches: (out for batch in batches for out in function(batch)), schema)
 
 
+ADDED_AT_ONCE = 256
+
+
+def sum_tables(rows: DataFrame, kind: type) -> np.ndarray:
+    """The sum of dense tables of numbers, one or more for each task.
+
+    ``rows`` has (segment, table): each table comes in segments of equal length over all
+    tasks, as bytes of numbers of type ``kind``.  The segments are added up as a
+    tree, in two steps of tasks that hold one sum and one table at a time."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = segment = None
+        for batch in batches:
+            for segment, table in zip(batch["segment"], batch["table"]):
+                table = np.frombuffer(table, kind)
+                total = table if total is None else total + table
+        yield pd.DataFrame({"segment": [segment], "table": [total.tobytes()]})
+
+    schema = "segment int, table binary"
+    some = rows.withColumn("task", F.spark_partition_id() % ADDED_AT_ONCE).groupBy("segment", "task").applyInPandas(add, schema)
+    added = some.groupBy("segment").applyInPandas(add, schema).orderBy("segment").collect()
+    return np.frombuffer(b"".join([row.table for row in added]), kind)
+
+
 class WordHashes(dict):
     """Word to 64-bit hash, the same in every process.  Hashes are kept for
     reuse; a full table starts afresh, which only costs time."""

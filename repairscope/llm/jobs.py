@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairscope.llm import decontamination, language_model, mixing, neighbours, secrets, token_counts, token_files, toxicity
+from repairscope.llm import decontamination, language_model, mixing, neighbours, secrets, simhash, token_alignment, token_counts
+from repairscope.llm import token_files, toxicity
 from repairscope.llm import near_duplicates as duplicates
 from repairscope.llm.url_filter import Rule, judge_urls
 from repairscope.session import scratch_path
@@ -99,3 +100,21 @@ def document_token_counts(spark: SparkSession, store: str) -> DataFrame:
 def document_scores(spark: SparkSession, store: str) -> DataFrame:
     """Language-model scores of every document."""
     return language_model.score_documents(_table(spark, store, "documents"), by="lang")
+
+
+def similar_fingerprints(spark: SparkSession, store: str) -> DataFrame:
+    """Every document's SimHash, and its group of documents whose hashes differ in two bits at most."""
+    return simhash.simhash_classes(_table(spark, store, "documents"))
+
+
+def byte_and_piece_vocabularies() -> token_alignment.Vocabularies:
+    """The byte-level and the SentencePiece vocabulary in the folder ``TOKENIZER_DIR``."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.Vocabularies(*(os.path.join(folder, name) for name in (
+        "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+
+def aligned_tokens(spark: SparkSession, store: str) -> DataFrame:
+    """How every document's tokens line up under two public tokenizers."""
+    found = token_alignment.align_tokens(_table(spark, store, "documents"), byte_and_piece_vocabularies())
+    return found.withColumnRenamed("groups", "groups_sha256")
