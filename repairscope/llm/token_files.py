@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,8 @@ from repairscope.llm.common import map_columns, map_partitions
 from repairscope.operators.ordering import shuffle_partitions
 
 BLOCK_TOKENS = 2_000_000
+WORDS_AT_ONCE = 500
+VOCABULARY = 1 << 22
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROLS = re.compile("[\x1c-\x1f]")
 # Per control byte: the byte lengths of its four values, two bits each, lowest first.
@@ -22,34 +25,64 @@ BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids a
                 "ids_by_rank binary, control binary, data binary")
 
 
+# Letters of common scripts, as any version of Unicode has them, and at most one mark after them.
+COMMON_WORD = re.compile("([a-z\xdf-\xf6\xf8-\xff\u0430-\u044f\u3041-\u3096\u4e00-\u9fa5\uac00-\ud7a3]+)([.,;:!?]?)")
+
+
+def byte_characters() -> dict[int, str]:
+    """The characters that byte-level vocabularies write bytes with: printable ones stand
+    for themselves, the others for the next characters from U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(byte) for byte in plain} | {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
 class WordEncoder(dict):
     """White-space separated word to the bytes of its token ids, by the tokenizer's own steps.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in turn."""
+    those of its words in turn.  Words have to be learned before they are looked up."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.characters = byte_characters()
         self.pieces: dict[str, bytes] = {}
         self.most = most
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
+    def learn(self, words: list[list[str]]) -> None:
+        """Encode the words that aren't known yet.  A full table starts afresh, which only costs time."""
+        if len(self) > self.most:
             self.clear()
             self.pieces.clear()
-        if any(token in word for token in self.added):
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            normal = self.tokenizer.normalizer.normalize_str(word)
-            ids = b"".join([self.pieces.get(piece) or self._piece(piece)
-                            for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
-        self[word] = ids
-        return ids
+        new = list(set().union(*words).difference(self))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[at:at + WORDS_AT_ONCE])
+
+    def _learn(self, new: list[str]) -> None:
+        text, pieces = " ".join(new), self.pieces
+        if self.added.search(text):
+            for word in filter(self.added.search, new):
+                self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            new = [word for word in new if word not in self]
+            text = " ".join(new)
+        if not new:
+            return
+        for word, normal in zip(new, self.tokenizer.normalizer.normalize_str(text).split(" "), strict=True):
+            if common := COMMON_WORD.fullmatch(normal):
+                letters, mark = common.groups()
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(self.characters)
+                ids = pieces.get(letters) or self._piece(letters)
+                self[word] = ids + (pieces.get(mark) or self._piece(mark)) if mark else ids
+            else:
+                self[word] = b"".join([pieces.get(piece) or self._piece(piece)
+                                       for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces[piece] = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        tokens = self.tokenizer.model.tokenize(piece)
+        ids = self.pieces[piece] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         return ids
 
 
@@ -58,9 +91,12 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
 
     Each id is written as its frequency rank in one to four bytes, lowest first,
     without leading zeros.  The lengths stand apart, four to a control byte."""
-    by_id, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    if ids.max(initial=0) < VOCABULARY:  # counts by id spare sorting them
+        by_id, place, count = None, ids, np.bincount(ids)
+    else:
+        by_id, place, count = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-count, kind="stable")[:np.count_nonzero(count)]
+    rank = np.zeros(len(count), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     values = rank[place]
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
@@ -68,7 +104,7 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     quads[:len(values)] = extra
     control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1).astype(np.uint8)
     data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return by_id[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return (order if by_id is None else by_id[order]).astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack(ids_by_rank: bytes, control: bytes, data: bytes, size: int) -> np.ndarray:
@@ -121,8 +157,10 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for columns in batches:
             part = columns["part"][0]
-            for doc, text in zip(columns["doc_id"], columns["text"]):
-                ids = b"".join(map(encoder.__getitem__, _words(text))) + end
+            words = [_words(text) for text in columns["text"]]
+            encoder.learn(words)
+            for doc, found in zip(columns["doc_id"], words):
+                ids = b"".join(map(encoder.__getitem__, found)) + end
                 doc_ids.append(doc)
                 texts.append(ids)
                 waiting += len(ids) // 4
