@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairscope.llm.common import WordHashes, map_columns
@@ -21,8 +23,8 @@ UNITS = frozenset(
 LITERAL, NUMBER, UNIT, NAME = 0, 1, 2, 3
 END = 0
 SHORTEST = 4
-FILTER_BITS = 1 << 22
-FILTER_SHIFTS = (0, 32)  # each window has two bits
+FILTER_BITS = 22
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Codes(dict):
@@ -44,54 +46,50 @@ class _Codes(dict):
         return code
 
 
-def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's tokens with typed placeholders, the value behind each placeholder
-    (0 for literal words), and the plain tokens in lower case.
+@lru_cache(maxsize=1)
+def _codes() -> _Codes:
+    """Kept between the tasks that one Python worker runs."""
+    return _Codes()
 
-    Numbers, units after a number, and capitalised words inside a sentence
-    are placeholders.  Other words are compared in lower case."""
-    found = TOKEN.findall(text) if text else []
-    packed = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
-    words = np.flatnonzero(packed != END)
-    if not len(words):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    starts = np.r_[True, packed[:-1] == END][words]
-    packed = packed[words]
-    kind, value = packed & np.uint64(3), packed >> np.uint64(2)
-    after_number = np.r_[False, kind[:-1] == NUMBER]
-    slot = (kind == NUMBER) | (kind == UNIT) & after_number | (kind == NAME) & ~starts
-    return np.where(slot, kind, value), np.where(slot, value, np.uint64(0)), value
 
+@dataclass
+class _Templates:
+    """The words of some texts, one after the other."""
 
-def _hashes(codes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
-    """Hashes of every n consecutive codes by n, each made from those of fewer codes."""
-    found, out = {}, np.zeros(len(codes), np.uint64)
-    for i in range(min(max(sizes, default=0), len(codes))):
-        out = out[:len(codes) - i] * np.uint64(0x9E3779B97F4A7C15) + codes[i:]
-        out ^= out >> np.uint64(29)
-        found[i + 1] = out
-    return found
+    text: np.ndarray  # number of each word's text
+    shape: np.ndarray  # typed placeholders, or the code of a literal word
+    values: np.ndarray  # what stands behind a placeholder, 0 for literal words
+    plain: np.ndarray  # the word in lower case
 
+    def hashes(self, plain: bool, at: np.ndarray, n: int, after: np.ndarray | None = None) -> np.ndarray:
+        """Hash of the n codes from each place on, going on from those of the first ``SHORTEST`` codes if given."""
+        codes, start = self.plain if plain else self.shape, 0 if after is None else SHORTEST
+        out = np.zeros(len(at), np.uint64) if after is None else after
+        for i in range(start, n):
+            out = out * FACTOR + codes[at + i]
+            out ^= out >> np.uint64(29)
+        return out
 
-def _windows(shape: np.ndarray, values: np.ndarray, plain: np.ndarray, sizes: list[int]) -> Iterator[dict]:
-    """The windows of a template with at least half of their tokens literal, and all
-    windows of its plain tokens, of each of the ``sizes``.
+    def whole(self, at: np.ndarray, n: int) -> np.ndarray:
+        """Those places from which n words lie in one text."""
+        at = at[at + n <= len(self.text)]
+        return at[self.text[at] == self.text[at + n - 1]]
 
-    Plain windows find copies that are mostly numbers and names, and those in which
-    a word is a name in one place and begins a sentence in another."""
-    slots = np.r_[0, np.cumsum(values != 0)]
-    of_shape, of_plain = _hashes(shape, sizes), _hashes(plain, sizes)
-    for n in sizes:
-        if n > len(shape):
-            continue
-        usable = np.flatnonzero(2 * (slots[n:] - slots[:-n]) <= n)
-        yield {"plain": False, "length": n, "at": usable, "window": of_shape[n][usable], "values": values}
-        yield {"plain": True, "length": n, "at": np.arange(len(plain) - n + 1), "window": of_plain[n], "values": np.zeros_like(values)}
 
-
-def _behind(values: np.ndarray, at: np.ndarray, n: int) -> list[np.ndarray]:
-    """The values behind the placeholders of each window."""
-    return [values[i:i + n][values[i:i + n] != 0].view(np.int64) for i in at]
+def templates(texts: list[str | None], codes: _Codes) -> _Templates:
+    """Numbers, units after a number, and capitalised words inside a sentence are
+    placeholders.  Other words are compared in lower case."""
+    found = [TOKEN.findall(text) if text else [] for text in texts]
+    # Each text begins like a sentence.
+    packed = np.fromiter((codes[token] for tokens in found for token in ("\n", *tokens)), np.uint64)
+    text = np.repeat(np.arange(len(texts)), [len(tokens) + 1 for tokens in found])
+    words = np.flatnonzero(packed != END)
+    starts = packed[words - 1] == END
+    packed, text = packed[words], text[words]
+    kind, value = packed & np.uint64(3), packed >> np.uint64(2)
+    after_number = np.r_[False, (kind[:-1] == NUMBER) & (text[:-1] == text[1:])][:len(kind)]
+    slot = (kind == NUMBER) | (kind == UNIT) & after_number | (kind == NAME) & ~starts
+    return _Templates(text, np.where(slot, kind, value), np.where(slot, value, np.uint64(0)), value)
 
 
 def window_size(tokens: int, size: int) -> int:
@@ -102,26 +100,48 @@ def window_size(tokens: int, size: int) -> int:
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Every window of every item: (item_id, plain, length, reach, item_pos, window, item_values).
+    """Every window of every item: (item_id, plain, length, reach, item_pos, first, window, item_values).
 
-    ``reach`` is how far apart alignments of the item may be to count together."""
+    There are windows of the template, if at least half of their words are literal,
+    and of the plain words, which find copies that are mostly numbers and names.
+    ``first`` is the hash of a window's first four words.  ``reach`` is how far apart
+    alignments of the item may be to count together."""
 
     def cut(columns):
         codes = _Codes()
         for item, text in zip(columns["item_id"], columns["text"]):
-            if item is None:
-                continue
-            parts = template(text, codes)
-            tokens = len(parts[0])
+            words = templates([text], codes)
+            tokens = len(words.text)
             n = window_size(tokens, size)
-            for found in _windows(*parts, [n] if n >= SHORTEST else []):
-                at = found["at"]
-                yield {"item_id": [item] * len(at), "plain": [found["plain"]] * len(at), "length": [n] * len(at),
-                       "reach": [max(size, tokens // 2)] * len(at), "item_pos": at, "window": found["window"].view(np.int64),
-                       "item_values": _behind(found["values"], at, n)}
+            if item is None or n < SHORTEST:
+                continue
+            slots = np.r_[0, np.cumsum(words.values != 0)]
+            for plain in (False, True):
+                at = np.arange(tokens - n + 1)
+                at = at if plain else at[2 * (slots[at + n] - slots[at]) <= n]
+                yield {"item_id": [item] * len(at), "plain": [plain] * len(at), "length": [n] * len(at),
+                       "reach": [max(size, tokens // 2)] * len(at), "item_pos": at, "first": words.hashes(plain, at, SHORTEST).view(np.int64),
+                       "window": words.hashes(plain, at, n).view(np.int64), "item_values": _behind(words, plain, at, n)}
 
-    return map_columns(benchmark.select("item_id", "text").distinct(), cut,
-                       "item_id long, plain boolean, length int, reach int, item_pos int, window long, item_values array<long>")
+    return map_columns(benchmark.select("item_id", "text").distinct(), cut, "item_id long, plain boolean, length int, reach int, "
+                       "item_pos int, first long, window long, item_values array<long>")
+
+
+def _behind(words: _Templates, plain: bool, at: np.ndarray, n: int) -> list[np.ndarray]:
+    """The values behind the placeholders of each window; plain windows have none."""
+    return [words.values[i:i + n][words.values[i:i + n] != 0].view(np.int64) for i in at.tolist()] if not plain else [[]] * len(at)
+
+
+def _hash_filter(windows: DataFrame, column: str) -> np.ndarray:
+    """A table of 4 million flags in which those of all the hashes are set."""
+    place = F.shiftrightunsigned(column, 64 - FILTER_BITS).cast("int")
+    flags = np.zeros(1 << FILTER_BITS, bool)
+    flags[windows.select(place.alias("place")).distinct().toArrow().column("place").to_numpy()] = True
+    return flags
+
+
+def _passed(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return flags[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
 
 
 def _joined_alignments(columns: dict[str, list]) -> Iterator[dict]:
@@ -153,42 +173,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, cov
     too, so every exact copy is found.  Items shorter than a window are matched
     whole, down to four tokens; still shorter ones are no evidence.
 
-    A bit filter of fixed size, made from the benchmark, picks the documents'
-    windows worth joining.  A very large benchmark only makes it less selective.
+    Each place of a document is tested once, by its next four words, against a table
+    of flags made from the benchmark; only places that pass are hashed further.  A
+    very large benchmark just makes the table less selective.  Which items to
+    compare follows from their rarest windows: if m of n windows have to occur, one of
+    the n - m + 1 rarest does.  So phrases that many items and documents share bring
+    nothing together by themselves.
+
     Null texts, items and ids match nothing.  Repeated rows count once."""
-    windows = benchmark_windows(benchmark, size).persist()
-    lengths = [row.length for row in windows.select("length").distinct().collect()]  # size values at most
-    bits = np.zeros(FILTER_BITS, bool)
-    # At most FILTER_BITS rows, however large the benchmark is.
-    places = [F.shiftrightunsigned("window", shift).bitwiseAND(FILTER_BITS - 1).cast("int") for shift in FILTER_SHIFTS]
-    set_bits = windows.select(F.explode(F.array(*places)).alias("bit")).distinct().toArrow()
-    bits[set_bits.column("bit").to_numpy()] = True
-    packed = np.packbits(bits)
+    windows = materialize(benchmark_windows(benchmark, size), "benchmark-windows")
+    lengths = [row.length for row in windows.select("length").distinct().collect()]  # ``size`` values at most
+    context = docs.sparkSession.sparkContext
+    flags = context.broadcast((_hash_filter(windows, "first"), _hash_filter(windows, "window")))
 
     def scan(columns):
-        codes = _Codes()
-        rows = {name: [] for name in ("doc_id", "plain", "length", "pos", "window", "values")}
-        for doc, text in zip(columns["doc_id"], columns["text"]):
-            if doc is None or not text:
-                continue
-            for found in _windows(*template(text, codes), lengths):
-                n, hashes = found["length"], found["window"]
-                hit = np.ones(len(hashes), bool)
-                for bit in ((hashes >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)).astype(np.int64) for shift in FILTER_SHIFTS):
-                    hit &= packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
-                at = found["at"][hit]
-                if len(at):
-                    rows["doc_id"] += [doc] * len(at)
-                    rows["plain"] += [found["plain"]] * len(at)
-                    rows["length"] += [n] * len(at)
-                    rows["pos"] += at.tolist()
-                    rows["window"] += hashes[hit].view(np.int64).tolist()
-                    rows["values"] += _behind(found["values"], at, n)
-        yield rows
-
-    hits = map_columns(docs.select("doc_id", "text"), scan,
-                       "doc_id long, plain boolean, length int, pos int, window long, values array<long>")
-    aligned = hits.join(windows, ["window", "length", "plain"]).groupBy(
+        first, whole = flags.value
+        words = templates(columns["text"], _codes())
+        slots = np.r_[0, np.cumsum(words.values != 0)]
+        for plain in (False, True):
+            at = words.whole(np.arange(len(words.text)), SHORTEST)
+            hashes = words.hashes(plain, at, SHORTEST)
+            passed = _passed(first, hashes)
+            at, hashes = at[passed], hashes[passed]
+            for n in lengths:
+                here = np.isin(at, words.whole(at, n), assume_unique=True)
+                place = at[here]
+                found = words.hashes(plain, place, n, hashes[here])
+                hit = _passed(whole, found) & (plain | (2 * (slots[place + n] - slots[place]) <= n))
+                place = place[hit]
+                yield {"doc_id": [columns["doc_id"][i] for i in words.text[place].tolist()], "plain": [plain] * len(place),
+                       "length": [n] * len(place), "pos": place - np.searchsorted(words.text, words.text[place]), "window": found[hit].view(np.int64), "values": _behind(words, plain, place, n)}
+
+    key = ["window", "length", "plain"]
+    hits = map_columns(docs.select("doc_id", "text").where("doc_id is not null"), scan,
+                       "doc_id long, plain boolean, length int, pos long, window long, values array<long>")
+    hits = materialize(hits.join(windows.select(*key).distinct(), key, "left_semi"), "benchmark-hits")
+
+    uses = hits.groupBy(*key).agg(F.count(F.lit(1)).alias("uses"))
+    item = Window.partitionBy("item_id", "plain")  # as many rows as the item has words
+    rarest = windows.join(uses, key, "left").withColumns({
+        "rank": F.row_number().over(item.orderBy(F.coalesce("uses", F.lit(0)), "item_pos")), "n": F.count(F.lit(1)).over(item),
+        "places": F.size(F.collect_set("item_pos").over(item))})
+    rarest = rarest.where(F.col("rank") <= F.col("n") - F.ceil(coverage * F.col("places")) + 1)
+    pairs = hits.join(rarest.select(*key, "item_id"), key).select("doc_id", "item_id", "plain").distinct()
+    aligned = pairs.join(windows, ["item_id", "plain"]).join(hits, ["doc_id", *key]).groupBy(
         "doc_id", "item_id", "plain", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
         F.max("reach").alias("reach"), F.collect_set("item_pos").alias("positions"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"))

@@ -49,6 +49,16 @@ def test_copies_of_numbers_and_names_are_found(spark):
     assert found == [(0, 0, False), (1, 1, False)]
 
 
+def test_a_phrase_that_many_items_and_documents_share_finds_nothing(spark):
+    # Texts made up for the test.
+    phrase = "which of the following statements about it is most likely true given that"
+    docs = spark.createDataFrame([(i, f"{phrase} " + " ".join(f"d{i}x{j}" for j in range(20))) for i in range(600)]
+                                 + [(1000, f"and {phrase} " + " ".join(f"b7x{j}" for j in range(20)))], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, f"{phrase} " + " ".join(f"b{i}x{j}" for j in range(20))) for i in range(600)], "item_id long, text string")
+    found = decontamination.find_contamination(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.coverage, r.reworded) for r in found] == [(1000, 7, 1.0, False)]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
