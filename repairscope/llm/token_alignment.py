@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,10 +23,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # No token of either vocabulary goes on over a single space between words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-CHARACTERS_AT_ONCE = 1 << 18
 # tiktoken fails on white space of half a million characters or more.
 LONG_GAP = re.compile(r"\s{50000}")
 SEGMENT = 1 << 16
+CHARACTERS_KEPT = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -64,31 +63,19 @@ class _Tokenizers:
         # A token's number and what follows it: another token of its group, or the next part.
         self.written = [f"{i}{mark}" for ids, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for mark in marks for i in range(len(ids))]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The ids of a text, with a space before it, under both.  None if either has other bytes than the text."""
-        ids_a, ids_b, at = [], [], 0
-        while at < len(text):
-            cut = CUT.search(text, at + CHARACTERS_AT_ONCE) if len(text) - at > CHARACTERS_AT_ONCE else None
-            part, at = text[at:cut.start() if cut else None], cut.end() if cut else len(text)
-            if len(part) > 50_000 and LONG_GAP.search(part):
+    def encode(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Each word's ids under both, with a space before it; none if the pieces have other bytes than the word."""
+        found = []
+        for word, b in zip(words, self.pieces.encode(words, num_threads=1)):
+            if len(word) > 50_000 and LONG_GAP.search(word):
                 slow = Tokenizer.from_file(self.merges)
                 slow.encode_special_tokens = True
-                a = slow.encode(" " + part, add_special_tokens=False).ids
+                a = slow.encode(" " + word, add_special_tokens=False).ids
             else:
-                a = self.fast.encode_ordinary(" " + part)
-            b = self.pieces.encode(part, num_threads=1)
-            raw = b" " + part.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-                return [], []
-            ids_a += a
-            ids_b += b
-        return ids_a, ids_b
-
-
-@lru_cache(maxsize=1)
-def _tokenizers(files: Vocabularies) -> _Tokenizers:
-    """Kept between the tasks that one Python worker runs."""
-    return _Tokenizers(files)
+                a = self.fast.encode_ordinary(" " + word)
+            same = b"".join(map(self.bytes_b.__getitem__, b)) == b" " + word.encode() == b"".join(map(self.bytes_a.__getitem__, a))
+            found.append((a, b) if same else ([], []))
+        return found
 
 
 def possible_links(bytes_a: list[bytes], bytes_b: list[bytes]) -> np.ndarray:
@@ -110,43 +97,70 @@ def possible_links(bytes_a: list[bytes], bytes_b: list[bytes]) -> np.ndarray:
     return np.array([a << 32 | b for a, b in pairs], np.uint64)
 
 
-@dataclass
-class _Aligned:
-    """Some texts' tokens under both tokenizers, one text after the other."""
-
-    a: np.ndarray
-    b: np.ndarray
-    n_a: np.ndarray  # by text
-    n_b: np.ndarray
-    last_a: np.ndarray  # places of the tokens that end together
-    last_b: np.ndarray
-
-    @property
-    def links(self) -> np.ndarray:
-        return self.a[self.last_a].astype(np.uint64) << np.uint64(32) | self.b[self.last_b].astype(np.uint64)
-
-    def groups(self, written: list[str], size_a: int, size_b: int) -> Iterator[str]:
-        """Each text's groups: ids of the first tokenizer, a bar, ids of the second; groups are parted by semicolons."""
-        closes_a, closes_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
-        closes_a[self.last_a] = closes_b[self.last_b] = 1
-        first_a, first_b = np.r_[0, self.last_a + 1], np.r_[0, self.last_b + 1]
-        line = np.empty(len(self.a) + len(self.b), np.int64)
-        line[np.arange(len(self.a)) + first_b[np.cumsum(closes_a) - closes_a]] = self.a + closes_a * size_a
-        line[np.arange(len(self.b)) + first_a[np.cumsum(closes_b) - closes_b + 1]] = self.b + closes_b * size_b + 2 * size_a
-        stop = np.cumsum(self.n_a + self.n_b)
-        for end, length in zip(stop.tolist(), (self.n_a + self.n_b).tolist()):
-            yield "".join(map(written.__getitem__, line[end - length:end].tolist()))[:-1]
-
-
-def _align(texts: list[str | None], both: _Tokenizers) -> _Aligned:
-    tokens = [both.encode(text or "") for text in texts]
-    a, b = (np.fromiter((i for pair in tokens for i in pair[side]), np.int64) for side in (0, 1))
-    ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])
-    shared = np.zeros(int(ends_a[-1]) + 1 if len(a) else 1, np.uint8)
-    shared[ends_a] += 1
-    shared[ends_b] += 1
-    return _Aligned(a, b, np.array([len(t[0]) for t in tokens]), np.array([len(t[1]) for t in tokens]),
-                    np.flatnonzero(shared[ends_a] == 2), np.flatnonzero(shared[ends_b] == 2))
+class _Words:
+    """Aligned words, each encoded once however often it occurs.
+
+    A word is what stands between single spaces, with other white space that it may hold."""
+
+    def __init__(self, files: Vocabularies):
+        self.both = _Tokenizers(files)
+        self.clear()
+
+    def clear(self) -> None:
+        self.number, self.characters, self.groups = {}, 0, []
+        self.n_a = self.n_b = self.n_links = self.links = self.word = np.zeros(0, np.int64)
+
+    def of(self, texts: list[str | None], links: PerfectHash) -> tuple[np.ndarray, np.ndarray]:
+        """(number of each word, number of its text), without texts that can't be aligned."""
+        if self.characters > CHARACTERS_KEPT:
+            self.clear()
+        split = [CUT.split(text) if text else [] for text in texts]
+        new = list({word: None for words in split for word in words if word not in self.number})
+        if new:
+            self._add(new, links)
+        words = np.fromiter((self.number[word] for words in split for word in words), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+        wrong = np.bincount(text, self.n_a[words] == 0, len(texts)) > 0
+        return words[~wrong[text]], text[~wrong[text]]
+
+    def _add(self, new: list[str], links: PerfectHash) -> None:
+        both, start = self.both, len(self.number)
+        tokens = both.encode(new)
+        a, b = (np.fromiter((i for pair in tokens for i in pair[side]), np.int64) for side in (0, 1))
+        n_a, n_b = (np.array([len(pair[side]) for pair in tokens], np.int64) for side in (0, 1))
+        ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])
+        ends = np.zeros(int(ends_a[-1]) + 1 if len(a) else 1, np.uint8)
+        ends[ends_a] += 1
+        ends[ends_b] += 1
+        last_a, last_b = ends[ends_a] == 2, ends[ends_b] == 2  # tokens that end together
+        pairs = a[last_a].astype(np.uint64) << np.uint64(32) | b[last_b].astype(np.uint64)
+        word = np.repeat(np.arange(len(new)), n_a)[last_a]
+        self.groups += self._written(a, b, last_a, last_b, n_a + n_b)
+        self.n_a, self.n_b = np.r_[self.n_a, n_a], np.r_[self.n_b, n_b]
+        self.n_links = np.r_[self.n_links, np.bincount(word, minlength=len(new))]
+        self.links, self.word = np.r_[self.links, links(pairs)], np.r_[self.word, word + start]
+        self.number.update(zip(new, range(start, start + len(new))))
+        self.characters += sum(map(len, new))
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """Each word's groups: ids of the first tokenizer, a bar, ids of the second; groups are parted by semicolons."""
+        size_a, size_b = len(self.both.bytes_a), len(self.both.bytes_b)
+        first_a, first_b = (np.r_[0, np.flatnonzero(last) + 1] for last in (last_a, last_b))
+        line = np.empty(len(a) + len(b), np.int64)
+        line[np.arange(len(a)) + first_b[np.cumsum(last_a) - last_a]] = a + last_a * size_a
+        line[np.arange(len(b)) + first_a[np.cumsum(last_b) - last_b + 1]] = b + last_b * size_b + 2 * size_a
+        parts, stop = [self.both.written[i] for i in line.tolist()], np.cumsum(sizes)
+        return ["".join(parts[end - size:end])[:-1] for end, size in zip(stop.tolist(), sizes.tolist())]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each word's sum of the values of its links."""
+        return np.bincount(self.word, values[self.links], len(self.number)).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def _words(files: Vocabularies) -> _Words:
+    """Kept between the tasks that one Python worker runs."""
+    return _Words(files)
 
 
 def align_tokens(docs: DataFrame, files: Vocabularies) -> DataFrame:
@@ -166,7 +180,8 @@ def align_tokens(docs: DataFrame, files: Vocabularies) -> DataFrame:
 
     Null and empty texts, and those whose tokens have other bytes than the text,
     have no tokens; their counts are 0 and ``groups`` is empty.  Every row has its
-    own result.  Very long texts are encoded in parts, which gives the same tokens."""
+    own result.  Texts are encoded word by word, which gives the same tokens, and each
+    word only once for as long as a task remembers it."""
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
     both = _Tokenizers(files)
@@ -174,9 +189,11 @@ def align_tokens(docs: DataFrame, files: Vocabularies) -> DataFrame:
     size = len(numbers.value)
 
     def count(batches):
-        total = np.zeros(size, np.int64)
+        total, words = np.zeros(size, np.int64), _words(files)
         for columns in batches:
-            total += np.bincount(numbers.value(_align(columns["text"], _tokenizers(files)).links), minlength=size)
+            found, _ = words.of(columns["text"], numbers.value)
+            uses = np.bincount(found, minlength=len(words.number))
+            total += np.bincount(words.links, uses[words.word], size).astype(np.int64)
         for segment, at in enumerate(range(0, size, SEGMENT)):
             yield {"segment": [segment], "table": [total[at:at + SEGMENT].tobytes()]}
 
@@ -188,18 +205,18 @@ def align_tokens(docs: DataFrame, files: Vocabularies) -> DataFrame:
     looked_up = context.broadcast((counts, counts == highest[of_b]))
 
     def look_up(columns):
-        tokenizers = _tokenizers(files)
-        found = _align(columns["text"], tokenizers)
-        number = numbers.value(found.links)
-        counted, best = looked_up.value
-        text = np.repeat(np.arange(len(found.n_a)), found.n_a)[found.last_a]
-        links = np.bincount(text, minlength=len(found.n_a))
-        # Sums of counts can pass what a double holds exactly.
-        sums = np.zeros(len(found.n_a), np.int64)
-        np.add.at(sums, text, counted[number])
-        groups = found.groups(tokenizers.written, len(tokenizers.bytes_a), len(tokenizers.bytes_b))
-        yield {"doc_id": columns["doc_id"], "n_a": found.n_a, "n_b": found.n_b, "n_groups": links, "n_links": links,
-               "n_best": np.bincount(text[best[number]], minlength=len(found.n_a)), "count_sum": sums,
-               "groups": [hashlib.sha256(line.encode()).hexdigest() if line else "" for line in groups]}
+        words, (counted, best), n = _words(files), looked_up.value, len(columns["text"])
+        found, text = words.of(columns["text"], numbers.value)
+
+        def by_text(of_word):
+            total = np.zeros(n, np.int64)
+            np.add.at(total, text, of_word[found])
+            return total
+
+        parts, stop = [words.groups[i] for i in found.tolist()], np.searchsorted(text, np.arange(n + 1)).tolist()
+        n_links = by_text(words.n_links)
+        yield {"doc_id": columns["doc_id"], "n_a": by_text(words.n_a), "n_b": by_text(words.n_b), "n_groups": n_links, "n_links": n_links,
+               "n_best": by_text(words.sums(best)), "count_sum": by_text(words.sums(counted)),
+               "groups": [hashlib.sha256(";".join(parts[a:b]).encode()).hexdigest() if b > a else "" for a, b in zip(stop, stop[1:])]}
 
     return map_columns(docs, look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from repairscope.llm import token_alignment
+from repairscope.llm import common, token_alignment
 from repairscope.llm.jobs import byte_and_piece_vocabularies
 from repairscope.llm.perfect_hash import PerfectHash
 
@@ -73,7 +73,7 @@ def _odd_texts():
     return [None, "", " ", "a", "</s> <|endoftext|>"] + ["".join(rng.choices(kinds, k=rng.randrange(1, 12))) for _ in range(300)]
 
 
-def test_equals_plain_version(spark, sf0001, monkeypatch):
+def test_equals_plain_version(spark, sf0001):
     texts = pq.read_table(os.path.join(sf0001, "documents.parquet")).column("text").to_pylist() + _odd_texts()
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, n_a string").repartition(3)
@@ -84,18 +84,18 @@ def test_equals_plain_version(spark, sf0001, monkeypatch):
     assert token_alignment.align_tokens(docs.limit(0), files).collect() == []
 
 
-def test_long_texts_are_cut_where_no_token_goes_on(monkeypatch):
-    both = token_alignment._Tokenizers(byte_and_piece_vocabularies())
-    texts = [t for t in _odd_texts() if t] + [" ".join(f"word{i} x  y\n z" for i in range(200))]
-    whole = [both.encode(t) for t in texts]
-    monkeypatch.setattr(token_alignment, "CHARACTERS_AT_ONCE", 3)
-    assert [both.encode(t) for t in texts] == whole
+def test_forgotten_words_change_nothing(spark, monkeypatch):
+    texts = [(i, " ".join(f"word{j} x  y\n z" for j in range(i % 7 * 30))) for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    monkeypatch.setattr(common, "BYTES_AT_ONCE", 2_000)
+    monkeypatch.setattr(token_alignment, "CHARACTERS_KEPT", 500)
+    assert sorted(map(tuple, token_alignment.align_tokens(docs, byte_and_piece_vocabularies()).collect())) == _plain(texts)
 
 
 def test_very_long_words_and_gaps():
     both = token_alignment._Tokenizers(byte_and_piece_vocabularies())
-    for text in ("x" * 1_000_000, "\n" * 1_000_000, " y" * 500_000):
-        a, b = both.encode(text)
+    for text in ("x" * 1_000_000, "\n" * 1_000_000, "\ty" * 500_000):
+        [(a, b)] = both.encode([text])
         assert both.length_a[a].sum() == both.length_b[b].sum() == len(text) + 1
 
 
