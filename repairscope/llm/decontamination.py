@@ -6,12 +6,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repairscope.llm.common import WordHashes, map_columns
+from repairscope.llm.common import map_columns
 from repairscope.session import materialize
 
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|\w+|[.!?\n]")
@@ -24,24 +26,21 @@ LITERAL, NUMBER, UNIT, NAME = 0, 1, 2, 3
 END = 0
 SHORTEST = 4
 FILTER_BITS = 22
+MOST_CODES = 1_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Codes(dict):
-    """Token to its word hash, with the token's kind in the two lowest bits."""
-
-    def __init__(self):
-        super().__init__()
-        self.words = WordHashes()
+    """Token to its word hash, with the token's kind in the two lowest bits.  A full table starts afresh."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= self.words.most:
+        if len(self) >= MOST_CODES:
             self.clear()
         if token in ".!?\n":
             code = END
         else:
             kind = NUMBER if token[0].isdigit() else UNIT if token in UNITS else NAME if token[0].isupper() else LITERAL
-            code = self.words[token.lower()] & ~3 | 4 | kind
+            code = xxhash.xxh3_64_intdigest(token.lower().encode("utf-8", "surrogatepass")) & ~3 | 4 | kind
         self[token] = code
         return code
 
@@ -79,10 +78,11 @@ class _Templates:
 def templates(texts: list[str | None], codes: _Codes) -> _Templates:
     """Numbers, units after a number, and capitalised words inside a sentence are
     placeholders.  Other words are compared in lower case."""
-    found = [TOKEN.findall(text) if text else [] for text in texts]
     # Each text begins like a sentence.
-    packed = np.fromiter((codes[token] for tokens in found for token in ("\n", *tokens)), np.uint64)
-    text = np.repeat(np.arange(len(texts)), [len(tokens) + 1 for tokens in found])
+    found = [TOKEN.findall("\n" + text if text else "\n") for text in texts]
+    lengths = [len(tokens) for tokens in found]
+    packed = np.fromiter(map(codes.__getitem__, chain.from_iterable(found)), np.uint64, sum(lengths))
+    text = np.repeat(np.arange(len(texts)), lengths)
     words = np.flatnonzero(packed != END)
     starts = packed[words - 1] == END
     packed, text = packed[words], text[words]

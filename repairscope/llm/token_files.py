@@ -15,7 +15,6 @@ from repairscope.llm.common import map_columns, map_partitions
 from repairscope.operators.ordering import shuffle_partitions
 
 BLOCK_TOKENS = 2_000_000
-WORDS_AT_ONCE = 500
 VOCABULARY = 1 << 22
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -25,8 +24,10 @@ BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids a
                 "ids_by_rank binary, control binary, data binary")
 
 
-# Letters of common scripts, as any version of Unicode has them, and at most one mark after them.
-COMMON_WORD = re.compile("([a-z\xdf-\xf6\xf8-\xff\u0430-\u044f\u3041-\u3096\u4e00-\u9fa5\uac00-\ud7a3]+)([.,;:!?]?)")
+# Letters of common scripts, as any version of Unicode has them, and at most one mark
+# after them.  All that the tokenizer does to such a word before it joins characters is
+# to lower them and to take the mark apart.
+COMMON_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff\u0410-\u044f\u3041-\u3096\u4e00-\u9fa5\uac00-\ud7a3]+)([.,;:!?]?)")
 
 
 def byte_characters() -> dict[int, str]:
@@ -41,44 +42,36 @@ class WordEncoder(dict):
     """White-space separated word to the bytes of its token ids, by the tokenizer's own steps.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in turn.  Words have to be learned before they are looked up."""
+    those of its words in turn."""
 
     def __init__(self, path: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.characters = byte_characters()
         self.pieces: dict[str, bytes] = {}
         self.most = most
 
-    def learn(self, words: list[list[str]]) -> None:
-        """Encode the words that aren't known yet.  A full table starts afresh, which only costs time."""
-        if len(self) > self.most:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most:
             self.clear()
             self.pieces.clear()
-        new = list(set().union(*words).difference(self))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[at:at + WORDS_AT_ONCE])
-
-    def _learn(self, new: list[str]) -> None:
-        text, pieces = " ".join(new), self.pieces
-        if self.added.search(text):
-            for word in filter(self.added.search, new):
-                self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            new = [word for word in new if word not in self]
-            text = " ".join(new)
-        if not new:
-            return
-        for word, normal in zip(new, self.tokenizer.normalizer.normalize_str(text).split(" "), strict=True):
-            if common := COMMON_WORD.fullmatch(normal):
-                letters, mark = common.groups()
-                if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(self.characters)
-                ids = pieces.get(letters) or self._piece(letters)
-                self[word] = ids + (pieces.get(mark) or self._piece(mark)) if mark else ids
-            else:
-                self[word] = b"".join([pieces.get(piece) or self._piece(piece)
-                                       for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
+        pieces = self.pieces
+        if common := COMMON_WORD.fullmatch(word):
+            letters, mark = common[1].lower(), common[2]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.characters)
+            ids = pieces.get(letters) or self._piece(letters)
+            if mark:
+                ids += pieces.get(mark) or self._piece(mark)
+        elif any(token in word for token in self.added):
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            normal = self.tokenizer.normalizer.normalize_str(word)
+            ids = b"".join([pieces.get(piece) or self._piece(piece)
+                            for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
+        self[word] = ids
+        return ids
 
     def _piece(self, piece: str) -> bytes:
         tokens = self.tokenizer.model.tokenize(piece)
@@ -157,10 +150,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for columns in batches:
             part = columns["part"][0]
-            words = [_words(text) for text in columns["text"]]
-            encoder.learn(words)
-            for doc, found in zip(columns["doc_id"], words):
-                ids = b"".join(map(encoder.__getitem__, found)) + end
+            for doc, text in zip(columns["doc_id"], columns["text"]):
+                ids = b"".join(map(encoder.__getitem__, _words(text))) + end
                 doc_ids.append(doc)
                 texts.append(ids)
                 waiting += len(ids) // 4
