@@ -55,25 +55,30 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], Iterable[di
 ADDED_AT_ONCE = 256
 
 
-def sum_tables(rows: DataFrame, kind: type) -> np.ndarray:
+def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] = lambda total: total,
+               out: type | None = None) -> np.ndarray:
     """The sum of dense tables of numbers, one or more for each task.
 
     ``rows`` has (segment, table): each table comes in segments of equal length over all
     tasks, as bytes of numbers of type ``kind``.  The segments are added up as a
-    tree, in two steps of tasks that hold one sum and one table at a time."""
+    tree, in two steps of tasks that hold one sum and one table at a time.  ``finish``
+    may turn each segment's sum into a shorter table, of type ``out``."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = segment = None
-        for batch in batches:
-            for segment, table in zip(batch["segment"], batch["table"]):
-                table = np.frombuffer(table, kind)
-                total = table if total is None else total + table
-        yield pd.DataFrame({"segment": [segment], "table": [total.tobytes()]})
+    def add(last: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = segment = None
+            for batch in batches:
+                for segment, table in zip(batch["segment"], batch["table"]):
+                    table = np.frombuffer(table, kind)
+                    total = table if total is None else total + table
+            yield pd.DataFrame({"segment": [segment], "table": [(finish(total) if last else total).tobytes()]})
+
+        return run
 
     schema = "segment int, table binary"
-    some = rows.withColumn("task", F.spark_partition_id() % ADDED_AT_ONCE).groupBy("segment", "task").applyInPandas(add, schema)
-    added = some.groupBy("segment").applyInPandas(add, schema).orderBy("segment").collect()
-    return np.frombuffer(b"".join([row.table for row in added]), kind)
+    some = rows.withColumn("task", F.spark_partition_id() % ADDED_AT_ONCE).groupBy("segment", "task").applyInPandas(add(False), schema)
+    added = some.groupBy("segment").applyInPandas(add(True), schema).orderBy("segment").collect()
+    return np.frombuffer(b"".join([row.table for row in added]), out or kind)
 
 
 class WordHashes(dict):

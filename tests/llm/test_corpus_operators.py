@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from repairscope.llm import decontamination, jobs, language_model, mixing, toxicity
+from repairscope.llm import common, decontamination, jobs, language_model, mixing, toxicity
 
 ITEM = "So Anna has 12 apples and gives 5 kg of them away. How many apples does the sister of Anna still have after that day?"
 
@@ -136,16 +136,16 @@ def test_language_model_tells_fluent_from_shuffled_texts(spark):
 
 
 def test_spelling_probabilities_add_up_to_one_at_most(spark):
-    words = spark.createDataFrame([(w,) for w in (b"a", b"ab", b"ba", b"bb", b"")], "word binary")
+    words = spark.createDataFrame([(w,) for w in (b"a", b"ab", b"ba", b"bb", b"")], "text binary").withColumn("group", F.lit(7).cast("long"))
     speller = language_model.train_speller(words)
     letters = [bytes([i]) for i in range(256) if i != 32]
-    total = sum((10 ** speller.log10(part)).sum() for part in ([b""], letters, [a + b for a in letters for b in letters]))
+    total = sum((10 ** speller.log10(part, [7] * len(part))).sum() for part in ([b""], letters, [a + b for a in letters for b in letters]))
     assert 0.3 < total < 1
 
 
 def test_spelling_counts_are_the_same_over_any_partitions(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "ADDED_AT_ONCE", 3)
-    words = spark.range(200).select(F.col("id").cast("string").cast("binary").alias("word"))
+    monkeypatch.setattr(common, "ADDED_AT_ONCE", 3)
+    words = spark.range(200).select(F.col("id").cast("string").cast("binary").alias("text"), F.lit(1).cast("long").alias("group"))
     spread, single = (language_model.train_speller(words.repartition(n)) for n in (8, 1))
     assert (spread.counts == single.counts).all()
     assert spread.counts.sum() > 0
@@ -167,3 +167,13 @@ def test_pipeline_keeps_columns_and_returns_token_places(spark, sf001):
                                  jobs.contaminated_documents, jobs.document_scores])
 def test_jobs_run_on_tables_with_nulls_and_repeats(spark, odd_dir, job):
     assert job(spark, odd_dir).count() >= 0
+
+
+def test_long_texts_have_the_same_score_however_they_are_cut(spark, monkeypatch):
+    text = b" ".join(b"%d  words\n and more %d" % (i, i * i) for i in range(3000)) + b" x"
+    words = spark.createDataFrame([(text,), (b"and more words",)], "text binary").withColumn("group", F.lit(1).cast("long"))
+    speller = language_model.train_speller(words)
+    whole = speller.log10([text, b"", text[:50]], [1, 1, 1])
+    for size in (7_001, 1_000, 64):
+        monkeypatch.setattr(language_model, "TEXT_AT_ONCE", size)
+        assert abs(speller.log10([text, b"", text[:50]], [1, 1, 1]) - whole).max() < 1e-6
