@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repairscope.functions.text import strip_ws
 from repairscope.operators import spatial
 from repairscope.operators.cleaning import with_region
+from repairscope.operators.districts import in_districts
 
 # Rows landing more than this many days after their as-of date count as late.
 LATE_LANDING_DAYS = 30
@@ -62,25 +63,27 @@ def request_arrival_lag_hourly(requests: DataFrame) -> DataFrame:
         F.max("lag_s").alias("max_lag_s"))
 
 
-def region_demand_vs_supply(shops_view: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per district: requests whose nearest eligible shop is there (the
-    request's district is taken from that shop, as requests carry no
-    district boundaries), eligible shops stored there (types 1 to 3), and
-    requests per shop.  Districts with shops but no requests show 0."""
+def region_demand_vs_supply(shops_view: DataFrame, requests: DataFrame, regions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per district: requests made inside its boundary, eligible shops stored there (types 1
+    to 3), requests per shop, and the median distance of those requests to their nearest
+    eligible shop anywhere.
+
+    A request in several areas counts for the lowest region_id, one in none for no
+    district.  Districts with shops but no requests show 0 requests, and districts with
+    requests but no shops show 0 shops."""
     req = spatial.request_keys(requests)
+    placed = in_districts(req.select("request_id", *spatial.NEAREST_KEY), areas, "k_lat", "k_lng")
+    placed = placed.groupBy("request_id", *spatial.NEAREST_KEY).agg(F.min("region_id").alias("region_id"))
     nearest = spatial.nearest_eligible_shop(shops_view, spatial.distinct_keys(req, spatial.NEAREST_KEY))
-    placed = spatial.fan_out(req.select("request_id", *spatial.NEAREST_KEY), nearest, spatial.NEAREST_KEY)
-    placed = placed.join(shops_view.select("shop_id", "sido", "sigungu"), "shop_id")
-    demand = placed.groupBy("sido", "sigungu").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("dist", 0.5, ACCURACY).alias("p50_nearest_m"))
+    placed = spatial.fan_out(placed, nearest, spatial.NEAREST_KEY, how="left")
+    demand = placed.groupBy("region_id").agg(F.count(F.lit(1)).alias("requests"), F.percentile_approx("dist", 0.5, ACCURACY).alias("p50_nearest_m"))
+    demand = demand.join(regions.select("region_id", "sido", "sigungu"), "region_id").drop("region_id")
     supply = (shops_view.where(F.col("repair_type_code").between(1, 3))
               .groupBy("sido", "sigungu").agg(F.count(F.lit(1)).alias("shops")))
     out = supply.join(demand, ["sido", "sigungu"], "full")
-    return out.select("sido", "sigungu", F.coalesce("requests", F.lit(0)).alias("requests"),
-                      F.coalesce("shops", F.lit(0)).alias("shops"),
-                      (F.coalesce("requests", F.lit(0)) / F.col("shops")).alias("requests_per_shop"),
-                      "p50_nearest_m")
+    count = {name: F.coalesce(name, F.lit(0)) for name in ("requests", "shops")}
+    return out.select("sido", "sigungu", count["requests"].alias("requests"), count["shops"].alias("shops"),
+                      (count["requests"] / F.col("shops")).alias("requests_per_shop"), "p50_nearest_m")
 
 
 def shop_openings_closures_monthly(listings: DataFrame) -> DataFrame:

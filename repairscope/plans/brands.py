@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repairscope.operators import brands
+from repairscope.operators import brands, names
 from repairscope.plans.search import shop_view
 from repairscope.plans.sql_snippets import SHOP_VIEW_SQL
 from repairscope.sources.store import read_table
@@ -118,3 +118,13 @@ STALE_BRAND_LINKS_SQL = (
     f"LEFT JOIN (SELECT shop_id, min(brand_id) AS current_brand_id FROM {_MATCH_SQL} m GROUP BY shop_id) c "
     "ON c.shop_id = sb.shop_id WHERE sb.shop_id IN (SELECT shop_id FROM shop) "
     "AND sb.brand_id IS DISTINCT FROM c.current_brand_id")
+
+
+def new_brand_words(spark: SparkSession, store: str) -> DataFrame:
+    """Words shared by many shop names that no brand keyword covers."""
+    return names.new_brand_words(*(read_table(spark, store, name) for name in ("shop", "brand", "brand_keyword")))
+
+
+def similar_shop_names(spark: SparkSession, store: str) -> DataFrame:
+    """Almost equal shop names within a district, to find misspelt repeats."""
+    return names.similar_shop_names(read_table(spark, store, "shop"))

@@ -25,8 +25,9 @@ def request_arrival_lag_hourly(spark: SparkSession, store: str) -> DataFrame:
 
 
 def region_demand_vs_supply(spark: SparkSession, store: str) -> DataFrame:
-    """Per district, requests placed there against eligible shops stored there."""
-    return reports.region_demand_vs_supply(shop_view(spark, store), read_table(spark, store, "search_requests"))
+    """Per district, requests made inside its boundary against eligible shops stored there."""
+    return reports.region_demand_vs_supply(shop_view(spark, store), read_table(spark, store, "search_requests"),
+                                           read_table(spark, store, "shop_region"), read_table(spark, store, "district_area"))
 
 
 def shop_openings_closures_monthly(spark: SparkSession, store: str) -> DataFrame:

@@ -25,6 +25,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                       ("as_of_date", "string"), ("remarks", "string"),
                       ("landed_at", "timestamp_ntz")],
     "shop_region": [("region_id", "long"), ("sido", "string"), ("sigungu", "string")],
+    "district_area": [("area_id", "long"), ("region_id", "long"), ("boundary", "array<struct<lat:double,lng:double>>")],
     "shop": [("shop_id", "long"), ("shop_name", "string"), ("region_id", "long"),
              ("address", "string"), ("latitude", "double"), ("longitude", "double"),
              ("phone", "string"), ("open_time", "int"), ("close_time", "int"),

@@ -3,12 +3,14 @@
 import math
 
 import pandas as pd
+import pytest
 
 from repairscope.functions.geo import haversine_py
 from repairscope.operators import reports as operators
 from repairscope.plans import reports
 from repairscope.sources.store import table_path
 from tests.compare import assert_same, duckdb_frame
+from tests.plain import districts_holding
 
 
 def _within_rank(values, q, got):
@@ -54,25 +56,22 @@ def test_request_arrival_lag(spark, sf001):
 
 def test_region_demand_vs_supply(spark, sf0001):
     got = {(r.sido, r.sigungu): r for r in reports.region_demand_vs_supply(spark, sf0001).collect()}
-    shops = pd.read_parquet(table_path(sf0001, "shop")).merge(
-        pd.read_parquet(table_path(sf0001, "shop_region")), on="region_id")
-    reqs = pd.read_parquet(table_path(sf0001, "search_requests"))
-    eligible = shops[shops.repair_type_code.between(1, 3) & shops.latitude.notna() & ~shops.latitude.isna()]
+    regions = pd.read_parquet(table_path(sf0001, "shop_region")).set_index("region_id")
+    shops = pd.read_parquet(table_path(sf0001, "shop")).join(regions, on="region_id")
+    eligible = shops[shops.repair_type_code.between(1, 3)]
+    held = districts_holding(sf0001)
     demand = {}
-    for r in reqs.itertuples():
-        if pd.isna(r.lat) or pd.isna(r.lng):
-            continue
-        cls = 3 if (r.vehicle == "car" and r.purpose == "light") else (2 if r.vehicle == "car" else 1)
-        cands = [(haversine_py(r.lat, r.lng, s.latitude, s.longitude), s.shop_id, s.sido, s.sigungu)
-                 for s in eligible.itertuples() if s.repair_type_code <= cls]
-        if cands:
-            best = min(cands)
-            demand[(best[2], best[3])] = demand.get((best[2], best[3]), 0) + 1
+    for r in pd.read_parquet(table_path(sf0001, "search_requests")).itertuples():
+        if not (pd.isna(r.lat) or pd.isna(r.lng)) and (found := held(r.lat, r.lng)):
+            demand.setdefault(tuple(regions.loc[min(found), ["sido", "sigungu"]]), []).append(min(
+                haversine_py(r.lat, r.lng, s.latitude, s.longitude) for s in eligible.itertuples()
+                if s.repair_type_code <= (3 if (r.vehicle, r.purpose) == ("car", "light") else 2 if r.vehicle == "car" else 1)))
     supply = eligible.groupby(["sido", "sigungu"]).size().to_dict()
-    keys = set(demand) | set(supply)
-    assert set(got) == keys
-    for k in keys:
-        assert (got[k].requests, got[k].shops) == (demand.get(k, 0), supply.get(k, 0))
+    assert set(got) == set(demand) | set(supply) and set(demand) - set(supply), "no district without shops in the test"
+    for k, row in got.items():
+        distances = sorted(demand.get(k, []))
+        assert (row.requests, row.shops) == (len(distances), supply.get(k, 0))
+        assert row.p50_nearest_m == (None if not distances else pytest.approx(distances[(len(distances) - 1) // 2]))
 
 
 def test_openings_and_closures(spark, sf001, odd_dir):
