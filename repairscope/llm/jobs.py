@@ -34,7 +34,7 @@ def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, store: str) -> DataFrame:
     """Every document's group of near duplicates and its number of similar documents."""
-    return duplicates.near_duplicates(_table(spark, store, "documents"))
+    return duplicates.near_duplicates(_table(spark, store, "documents")).drop("text_id")
 
 
 def toxicity_chain(spark: SparkSession, store: str, docs: DataFrame) -> list[toxicity.Link]:

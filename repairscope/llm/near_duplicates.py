@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairscope.llm.common import WORD, WordHashes, filter_place, id_filter, map_columns, window_hashes
-from repairscope.operators.entities import connected_components
+from repairscope.llm.components import connected_components
 from repairscope.session import materialize
 
 TILE_DOCUMENTS = 1_000
 TILE_GRAMS = 500_000
-COLUMN_CHUNK = 8_192
+COLUMN_CHUNK = 2_048
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int) -> tuple[int, int]:
@@ -66,10 +66,10 @@ def _sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 np.minimum(lowest, (grams[i:i + 512] * scale + shift).min(axis=1), out=lowest)
             mixed = ((lowest.reshape(bands, rows) >> np.uint64(7)) * weights).sum(axis=1, dtype=np.uint64)
             keys.append(mixed.view(np.int64))
-        yield {"doc_id": columns["doc_id"], "set_id": set_ids, "n_grams": sizes, "bands": keys}
+        yield {"doc_id": columns["doc_id"], "text_id": columns["text_id"], "set_id": set_ids, "n_grams": sizes, "bands": keys}
 
-    return map_columns(docs.select("doc_id", "text"), sketch,
-                       "doc_id long, set_id binary, n_grams int, bands array<long>")
+    return map_columns(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), sketch,
+                       "doc_id long, text_id long, set_id binary, n_grams int, bands array<long>")
 
 
 def _verify_tile(threshold: float):
@@ -93,7 +93,7 @@ def _verify_tile(threshold: float):
         owner, column = owner[keep], place[column[keep]]
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
-        common = np.zeros((size, size), np.float64)
+        common = np.zeros((size, size), np.float32)  # exact for counts below 16 million
         for start in range(0, int(shared.sum()), COLUMN_CHUNK):
             lo, hi = np.searchsorted(column, [start, start + COLUMN_CHUNK])
             part = np.zeros((size, COLUMN_CHUNK), np.float32)
@@ -124,7 +124,7 @@ def _verify_tile(threshold: float):
 
 def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999,
                     most_hashes: int = 256) -> DataFrame:
-    """(doc_id, class_id, n_links) for every document: the lowest doc_id of its
+    """(doc_id, text_id, class_id, n_links) for every document: the lowest doc_id of its
     group of near duplicates, and how many other documents have an n-gram
     Jaccard similarity of at least ``threshold`` to it.
 
@@ -180,26 +180,25 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
         _verify_tile(threshold), "rep long, root long, links long"), "links")
 
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    components = connected_components(links.select(F.col("rep").alias("id")),
-                                      found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
+    components = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     classes = reps.select("set_id", "rep", "copies").join(links, "rep", "left").join(
         components.withColumnRenamed("id", "rep"), "rep", "left")
     classes = materialize(classes.select(
         "set_id", F.coalesce("component", "rep").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
-    empty = sketches.where("n_grams = 0").select("doc_id", F.col("doc_id").alias("class_id"),
+    empty = sketches.where("n_grams = 0").select("doc_id", "text_id", F.col("doc_id").alias("class_id"),
                                                  F.lit(0).cast("long").alias("n_links"))
-    return sketches.where("n_grams > 0").join(classes, "set_id").select("doc_id", "class_id", "n_links").unionByName(empty)
+    return sketches.where("n_grams > 0").join(classes, "set_id").select("doc_id", "text_id", "class_id", "n_links").unionByName(empty)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the lowest doc_id, with all
-    its columns.  Of rows repeated under one doc_id one stays.  Rows without a
+    its columns.  Of rows with one doc_id and one text one stays.  Rows without a
     doc_id stay."""
-    classes = near_duplicates(docs)
-    surplus = materialize(classes.where("doc_id <> class_id").select("doc_id").distinct(), "surplus")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = materialize(repeated, "repeated-ids")
-    kept = docs.join(surplus, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    row = ["doc_id", "_text_id"]
+    classes = materialize(near_duplicates(docs).withColumnRenamed("text_id", "_text_id"), "near-duplicates")
+    surplus = classes.where("doc_id <> class_id").select(*row).distinct()
+    repeated = materialize(classes.groupBy(*row).count().where("count > 1").select(*row), "repeated-rows")
+    kept = docs.withColumn("_text_id", F.xxhash64("text")).join(surplus, row, "left_anti")
+    again = kept.join(repeated, row, "left_semi").dropDuplicates(row)
+    return kept.join(repeated, row, "left_anti").unionByName(again).select(docs.columns)

@@ -58,6 +58,12 @@ def test_one_of_each_group_stays(spark):
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_one_id_are_judged_by_their_texts(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "ab"]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (2, texts[1])], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in nd.drop_near_duplicates(docs).collect()) == [(1, texts[0]), (2, texts[1])]
+
+
 def test_banding_reaches_its_recall():
     bands, rows = nd.choose_bands(0.8, 0.999, 256)
     assert bands * rows <= 256 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
