@@ -56,13 +56,16 @@ ADDED_AT_ONCE = 256
 
 
 def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] = lambda total: total,
-               out: type | None = None) -> np.ndarray:
+               out: type | None = None, most: int | None = None) -> np.ndarray:
     """The sum of dense tables of numbers, one or more for each task.
 
     ``rows`` has (segment, table): each table comes in segments of equal length over all
     tasks, as bytes of numbers of type ``kind``.  The segments are added up as a
     tree, in two steps of tasks that hold one sum and one table at a time.  ``finish``
-    may turn each segment's sum into a shorter table, of type ``out``."""
+    may turn each segment's sum into a shorter table, of type ``out``.  Sums beyond
+    ``most``, if given, count as that, so small types are enough for tables that travel."""
+
+    wide = kind if most is None else np.int64
 
     def add(last: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +73,8 @@ def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.nd
             for batch in batches:
                 for segment, table in zip(batch["segment"], batch["table"]):
                     table = np.frombuffer(table, kind)
-                    total = table if total is None else total + table
+                    total = table if total is None else np.add(total, table, dtype=wide)
+            total = total if most is None else np.minimum(total, most).astype(kind)
             yield pd.DataFrame({"segment": [segment], "table": [(finish(total) if last else total).tobytes()]})
 
         return run
