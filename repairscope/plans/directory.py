@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repairscope.operators import districts, history
+from repairscope.operators import districts, history, placement
 from repairscope.session import materialize, scratch_path
 from repairscope.sources.store import read_table, write_table
 
@@ -24,6 +24,11 @@ def match_misspelt_districts(spark: SparkSession, store: str) -> DataFrame:
     return districts.match_misspelt_districts(read_table(spark, store, "shop_listings"), read_table(spark, store, "shop_region"))
 
 
+def recover_listing_coordinates(spark: SparkSession, store: str) -> DataFrame:
+    """Positions for landed shops without coordinates, from shops on the same street or in the same district."""
+    return placement.recover_listing_coordinates(read_table(spark, store, "shop_listings"))
+
+
 def publish_open_directory(spark: SparkSession, store: str, target: str | None = None) -> DataFrame:
     """Shops still in business by their newest landed row.  They are written to the table
     ``open_directory`` of ``target``, by default a new store in the checkpoint folder, and the
