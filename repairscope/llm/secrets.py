@@ -21,6 +21,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
+# Signs encoded over and over, as %252525 or \\u005cu005cu005c, are taken down to two levels in one step.
+DEEP = {"%": re.compile("(%25)(?:25){2,}"), "\\": re.compile(r"(\\u005c)(?:u005c){2,}|(\\x5c)(?:x5c){2,}", re.IGNORECASE)}
 PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 SIMPLE = {"n": "\n", "r": "\r", "t": "\t", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "0": "\0", "\\": "\\", "'": "'", '"': '"'}
@@ -31,6 +33,8 @@ NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\
 UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
              (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
              (b"\xfd7zXZ", lzma.LZMADecompressor), (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()))
+FED_AT_ONCE = 256
+PIECE, OVERLAP = 16_000_000, 1_000_000
 MAGIC = re.compile(b"|".join(re.escape(magic) for magic, _ in UNPACKERS))
 # Any secret, and any encoding of one, has at least twelve such characters in a row.
 WORTH_A_LOOK = re.compile(rb"[\t\n\r -~]{12}|" + MAGIC.pattern)
@@ -60,23 +64,61 @@ def _raw(text: str) -> bytes:
         return re.sub("[\ud800-\udc7f\udd00-\udfff]", "?", text).encode("utf-8", "surrogateescape")
 
 
+def _streams(raw: memoryview, at: int) -> Iterator[tuple[bytes, int]]:
+    """Unpack the compressed streams that follow each other from a place on, in pieces of some
+    megabytes at most: (content, 0), and (b"", end) after each whole stream."""
+    while unpacker := next((make for magic, make in UNPACKERS if raw[at:at + 6].tobytes().startswith(magic)), None):
+        stream = unpacker()
+        try:
+            while at < len(raw) and not stream.eof:
+                fed = raw[at:at + FED_AT_ONCE]
+                at += len(fed)
+                if hasattr(stream, "needs_input"):
+                    yield stream.decompress(fed, FED_AT_ONCE << 12), 0
+                    while not (stream.eof or stream.needs_input):
+                        yield stream.decompress(b"", FED_AT_ONCE << 12), 0
+                else:
+                    yield stream.decompress(fed), 0
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError, EOFError, ValueError):
+            return
+        at -= len(stream.unused_data)
+        # Streams may be padded with zeros.
+        while at < len(raw) and raw[at] == 0:
+            at += 1
+        yield b"", at
+
+
 def _unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
     """(start, end, content) of the compressed data anywhere in the bytes.  Streams
-    that follow each other are joined; of a damaged stream there is nothing."""
-    at = 0
+    that follow each other are joined; of a damaged stream there is nothing.
+
+    Content longer than ``PIECE`` comes in pieces that overlap by ``OVERLAP``, so memory stays
+    the same however much the data unpacks to."""
+    at, view = 0, memoryview(raw)
     while found := MAGIC.search(raw, at):
-        content, rest = [], raw[found.start():]
-        while unpacker := next((make for magic, make in UNPACKERS if rest.startswith(magic)), None):
-            stream = unpacker()
-            try:
-                content.append(stream.decompress(rest))
-            except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError, EOFError, ValueError):
-                break
-            # Streams may be padded with zeros.
-            rest = stream.unused_data.lstrip(b"\0")
-        at = len(raw) - len(rest) if content else found.start() + 1
-        if any(content):
-            yield found.start(), at, b"".join(content)
+        start, at, length, whole, kept = found.start(), found.start() + 1, 0, 0, []
+        for content, end in _streams(view, start):
+            if length <= PIECE:
+                kept.append(content)
+            length += len(content)
+            if end:
+                at, whole = end, length
+        if 0 < whole <= PIECE:
+            yield start, at, b"".join(kept)[:whole]
+        elif whole:
+            kept.clear()
+            piece, left, last = bytearray(), whole, b""
+            for content, _ in _streams(view, start):
+                piece += content[:left]
+                left -= min(left, len(content))
+                if len(piece) >= PIECE or not left:
+                    # Long fillings give equal pieces, which need one look.
+                    if piece != last:
+                        last = bytes(piece)
+                        yield start, at, last
+                    del piece[:-OVERLAP]
+                if not left:
+                    break
 
 
 def _base64_runs(text: str) -> Iterator[tuple[int, int, str]]:
@@ -143,6 +185,11 @@ def _unescaped(escape: re.Match) -> str:
 def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
     """The layers one decoding step below: percent signs, escapes, Base64 and compressed data."""
     text = layer.text
+    for sign, deep in DEEP.items():
+        parts = [(m.start(), m.end(), m[m.lastindex]) for m in deep.finditer(text)] if sign in text else []
+        if parts:
+            layer = layer.replaced(parts)
+            text = layer.text
     if "%" in text:
         parts = [(m.start(), m.end(), _text(bytes.fromhex(m[0].replace("%", "")))) for m in PERCENT.finditer(text)]
         if parts:
@@ -174,21 +221,26 @@ def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
     """(spans in the text itself, these and the spans in decoded layers).
 
     Layers are decoded from a worklist until nothing new comes up; a layer that
-    was seen before at the same place is not decoded again, which ends cycles."""
+    was seen before at the same place is not decoded again, which ends cycles.
+    The worklist holds what is left to decode of each layer down to the present
+    one, so only these are in memory."""
     base = plain_spans(text)
     found = set(base)
-    work = [_Layer(text, [0], [0], [len(text)], [1])]
+    work = [_decoded_layers(_Layer(text, [0], [0], [len(text)], [1]))]
     seen = set()
     while work:
-        for layer in _decoded_layers(work.pop()):
-            key = (hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), layer.starts[0], layer.ends[-1])
-            if key in seen:
-                continue
-            seen.add(key)
-            work.append(layer)
-            for start, kind, end in plain_spans(layer.text):
-                first, last = layer.original(start, end)
-                found.add((first, kind, last))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), layer.starts[0], layer.ends[-1])
+        if key in seen:
+            continue
+        seen.add(key)
+        for start, kind, end in plain_spans(layer.text):
+            first, last = layer.original(start, end)
+            found.add((first, kind, last))
+        work.append(_decoded_layers(layer))
     return base, sorted(found)
 
 
@@ -201,6 +253,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     be wrapped over lines, has the run's whole span.  Spans are ``kind:start:end`` in code points with the end
     exclusive, by start and then kind (assign, access, hex), joined by commas.
 
+    Texts may be of any length, and compressed data may unpack to any size: it is scanned in
+    pieces of 16 MB that overlap by 1 MB.
+
     Null and empty texts have no secrets.  Every row has its own result."""
 
     def written(spans):

@@ -5,6 +5,8 @@ import bz2
 import gzip
 import lzma
 import os
+import resource
+import time
 import urllib.parse
 import zlib
 
@@ -97,6 +99,27 @@ def test_secrets_in_compressed_bytes_of_any_encoding():
             assert {kind for _, kind, _ in secrets.all_spans(f"a {text} b")[1]} == {0}
 
 
+@pytest.mark.parametrize("filling", ["%" + "25" * 500_000 + "41 ", "\\" + "u005c" * 200_000 + " ", "\\" + "x5C" * 300_000 + " ", "x^2 + 3x^3 = y; " * 60_000])
+def test_secrets_behind_long_nested_signs_and_formulas(filling):
+    # A credential made up for the test.
+    hidden = "token%253Dabcdef123456"
+    began = time.monotonic()
+    _, found = secrets.all_spans(filling + hidden)
+    assert (len(filling), 0, len(filling) + len(hidden)) in found
+    assert time.monotonic() - began < 60
+
+
+@pytest.mark.parametrize("compressor", [lambda: zlib.compressobj(9), bz2.BZ2Compressor, lzma.LZMACompressor, lambda: zstandard.ZstdCompressor().compressobj()])
+def test_secret_at_the_end_of_data_that_unpacks_to_hundreds_of_megabytes(compressor):
+    # A credential made up for the test.
+    packer, zeros = compressor(), bytes(1_000_000)
+    packed = b"".join(packer.compress(zeros) for _ in range(300)) + packer.compress(b" password=hunter22222") + packer.flush()
+    text = base64.b64encode(packed).decode()
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert secrets.all_spans(text)[1] == [(0, 0, len(text))]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 250_000
+
+
 def test_longest_rule_wins_and_few_rules_are_checked(spark):
     rules = [Rule("org", "/", "allow"), Rule("example.org", "/en/1", "block"), Rule("*", "/ads/", "block")]
     cases = {"http://A.Example.ORG/en/12?x": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
