@@ -111,13 +111,14 @@ def _unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
             for content, _ in _streams(view, start):
                 piece += content[:left]
                 left -= min(left, len(content))
-                if len(piece) >= PIECE or not left:
+                while len(piece) >= PIECE:
                     # Long fillings give equal pieces, which need one look.
-                    if piece != last:
-                        last = bytes(piece)
+                    if piece[:PIECE] != last:
+                        last = bytes(piece[:PIECE])
                         yield start, at, last
-                    del piece[:-OVERLAP]
+                    del piece[:PIECE - OVERLAP]
                 if not left:
+                    yield start, at, bytes(piece)
                     break
 
 
