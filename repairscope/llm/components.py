@@ -16,9 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round every vertex hooks onto its lowest neighbour if that is lower
     than itself, and the edges move to the vertices hooked onto.  At least the
-    higher end of each edge leaves the graph, so it is soon empty.  The hooks form
-    trees with the lowest ids as roots; following each pointer's pointer then
-    halves all paths to them.  Each round is saved, so a lost executor repeats
+    higher end of each edge leaves the graph, so it is soon empty.  A vertex that others
+    hooked onto can come back and hook again, onto a lower one, so its lowest hook
+    counts.  These form trees with the lowest ids as roots; following each pointer's
+    pointer then halves all paths to them.  Each round is saved, so a lost executor repeats
     one round at most.  A vertex with very many edges is only ever a key of
     partial aggregates and of joins with a table of unique ids."""
     edges = materialize(edges.select("a", "b").where("a <> b").distinct(), "component-edges")
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.where("a <> b").distinct(), "component-edges")
     if not hooks:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    tree = reduce(DataFrame.unionByName, hooks)
+    tree = reduce(DataFrame.unionByName, hooks).groupBy("id").agg(F.min("parent").alias("parent"))
     while True:
         above = tree.select(F.col("id").alias("parent"), F.col("parent").alias("next"))
         step = materialize(tree.join(above, "parent", "left").select(

@@ -77,3 +77,9 @@ def test_components_of_chains_stars_and_rings(spark):
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     del near[3000]
     assert got == _lowest_reachable(near, lambda a, b: b in near[a])
+
+
+def test_each_vertex_has_one_component(spark):
+    # 5 hooks onto 4 while 4 hooks onto 2; only then does 4 meet 1.
+    edges = spark.createDataFrame([(5, 4), (4, 2), (5, 7), (7, 1)], "a long, b long")
+    assert sorted(map(tuple, connected_components(edges).collect())) == [(1, 1), (2, 1), (4, 1), (5, 1), (7, 1)]
