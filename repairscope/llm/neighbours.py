@@ -6,7 +6,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairscope.session import materialize
@@ -69,8 +69,8 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20) -> D
     Queries are the rows whose vec_id is divisible by ``query_every``, candidates
     all rows but the query itself.  Both are dealt into blocks of about 8,192 rows
     and each pair of blocks is one task's tile, so no side is ever gathered.
-    Results are exact: see ``nearest_in_tile``.  The tiles' lists are merged by a
-    heap per query.
+    Results are exact: see ``nearest_in_tile``.  The tiles' rows are ranked by a window,
+    which can use the disk, as a query has k of them for every block.
 
     Vectors that are null, zero or hold null or non-finite components take no part,
     and vectors of different lengths aren't compared.  Fewer candidates than k are
@@ -89,19 +89,13 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20) -> D
     right = dealt(good, "block", blocks, "query_block", query_blocks).groupBy(*tile)
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if a.empty or b.empty:
-            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "found": pd.Series(dtype="object")})
-        ids = a["vec_id"].to_numpy()
-        found = nearest_in_tile(ids, np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
-        return pd.DataFrame({"query_id": ids, "found": [[{"distance": d, "vec_id": i} for d, i in rows] for rows in found]})
-
-    tiles = left.cogroup(right).applyInPandas(search, "query_id long, found array<struct<distance double, vec_id long>>")
-
-    @F.pandas_udf("array<struct<distance double, vec_id long>>")
-    def merged(lists: pd.Series) -> pd.Series:
-        return pd.Series([[{"distance": d, "vec_id": i} for d, i in heapq.nsmallest(
-            k, heapq.merge(*[[(x["distance"], x["vec_id"]) for x in rows] for rows in tile_lists]))] for tile_lists in lists])
-
-    best = tiles.groupBy("query_id").agg(F.collect_list("found").alias("lists")).select("query_id", merged("lists").alias("found"))
-    return best.select("query_id", F.posexplode("found").alias("place", "near")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.distance")).alias("score"))
+        found = []
+        if not a.empty and not b.empty:
+            found = nearest_in_tile(a["vec_id"].to_numpy(), np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
+        return pd.DataFrame({"query_id": np.repeat(a["vec_id"].to_numpy("int64")[:len(found)], [len(rows) for rows in found]),
+                             "vec_id": np.array([i for rows in found for _, i in rows], "int64"),
+                             "score": np.array([-d for rows in found for d, _ in rows], "float64")})
+
+    tiles = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score double")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return tiles.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -151,3 +151,10 @@ def test_nearest_vectors_match_all_products(spark, monkeypatch):
 def test_no_documents_make_no_tokens(spark, odd_docs, tmp_path):
     token_files.write_token_blocks(odd_docs.limit(0), str(tmp_path / "none"), _tokenizer("word_bpe_49k.json"))
     assert token_files.read_token_blocks(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_rows_of_many_blocks_are_not_gathered_by_query(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors)
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("query_id = 0").count() == 20
