@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from repairscope.functions.geo import haversine_py
 from repairscope.operators import spatial
 from repairscope.plans.search import shop_view
+from repairscope.session import materialize
 from repairscope.sources.store import read_table
 from tests.compare import assert_same, duckdb_frame
 from repairscope.plans.spatial import SHOPS_NEAR_REQUESTS_SQL
@@ -84,3 +85,18 @@ def test_one_request_equals_the_single_origin_search(spark, sf001):
                 spatial.shops_near_requests(view, req, 1500).orderBy("rank").collect()]
         one = [(r.shop_id, r.distance_m) for r in ops.shops_by_radius(view, lat, lng, radius, types, 1500).collect()]
         assert many == one
+
+
+def test_searches_times_cells_are_never_broadcast(spark, monkeypatch):
+    shops = _points(spark, [(1, 37.0, 127.0, 1, "a"), (2, 37.001, 127.0, 3, "a")])
+    keys = spark.createDataFrame([(37.0, 127.0, 1)], "k_lat double, k_lng double, cls int")
+    plans = []
+
+    def saved(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(spatial, "materialize", saved)
+    found = spatial.nearest_eligible_shop(shops, keys)
+    assert "SortMergeJoin" in plans[0]
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
