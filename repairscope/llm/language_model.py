@@ -26,7 +26,6 @@ TEXT_AT_ONCE = 1 << 18
 LONGEST_WORD = 1 << 14
 BLOCK = 1 << 14
 CHUNK_TOKENS = 1_000_000
-LEARNED_SHARE = 8
 END = 255  # no byte of UTF-8
 PAD = bytes([END]) * 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -239,8 +238,8 @@ def train_speller(texts: DataFrame, most_slot_bits: int = MOST_SLOT_BITS) -> Spe
     """Learn from all rows of ``texts`` (text, group): bytes, and the number of their group.
 
     Tasks count the bits after each hashed context and the tables are added up.
-    Then tasks adjust the mixing weights to an eighth of the texts, picked by hash,
-    and the weights are averaged by number of bytes.
+    Then tasks adjust the mixing weights to the texts, and the weights are averaged
+    by number of bytes.
 
     The tables grow with the texts, as longer texts have more contexts, up to
     2 ^ ``most_slot_bits`` slots for each order, since every task holds them all.
@@ -283,8 +282,7 @@ def train_speller(texts: DataFrame, most_slot_bits: int = MOST_SLOT_BITS) -> Spe
         speller = Speller(code, shared.value.counts, shared.value.weights.copy(), shared.value.refined.copy())
         seen = 0
         for columns in batches:
-            picked = [i for i, text in enumerate(columns["text"]) if zlib.crc32(text) % LEARNED_SHARE == 0]
-            seen += speller.learn([columns["text"][i] for i in picked], [columns["group"][i] for i in picked], 0.02 / (1 + seen / 20_000_000))
+            seen += speller.learn(columns["text"], columns["group"], 0.02 / (1 + seen / 20_000_000))
         yield {"segment": [0], "table": [np.r_[speller.weights.ravel() * seen, seen, speller.refined].tobytes()]}
 
     learned = sum_tables(map_partitions(texts, learn, schema), np.float64)

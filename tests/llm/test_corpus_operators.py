@@ -177,3 +177,11 @@ def test_long_texts_have_the_same_score_however_they_are_cut(spark, monkeypatch)
     for size in (7_001, 1_000, 64):
         monkeypatch.setattr(language_model, "TEXT_AT_ONCE", size)
         assert abs(speller.log10([text, b"", text[:50]], [1, 1, 1]) - whole).max() < 1e-6
+
+
+def test_mixing_weights_are_learned_from_every_text(spark):
+    texts = [f"text number {i} of the test" for i in range(40)]
+    rows = spark.createDataFrame([(text.encode(), 0) for text in texts], "text binary, group long")
+    speller = language_model.train_speller(rows)
+    stream = b"".join(text.encode() + bytes([language_model.END]) for text in texts)
+    assert speller.refined.sum() == sum(speller.code.length[byte] for byte in stream)
