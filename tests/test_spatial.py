@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from repairscope.functions.geo import haversine_py
-from repairscope.operators import spatial
+from repairscope.operators import skew, spatial
 from repairscope.plans.search import shop_view
 from repairscope.session import materialize
 from repairscope.sources.store import read_table
@@ -100,3 +100,21 @@ def test_searches_times_cells_are_never_broadcast(spark, monkeypatch):
     found = spatial.nearest_eligible_shop(shops, keys)
     assert "SortMergeJoin" in plans[0]
     assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_are_never_broadcast_to_their_answers(spark):
+    requests = spark.createDataFrame([(1, 37.0, 127.0, 1), (2, 37.0, 127.0, 1)], "request_id long, k_lat double, k_lng double, cls int")
+    found = spark.createDataFrame([(37.0, 127.0, 1, 7)], "k_lat double, k_lng double, cls int, shop_id long")
+    out = spatial.fan_out(requests, found, spatial.NEAREST_KEY, max_key_requests=1)
+    assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.request_id, r.shop_id) for r in out.collect()) == [(1, 7), (2, 7)]
+
+
+def test_hot_keys_are_broadcast_by_a_single_long(spark):
+    rows = spark.createDataFrame([(1.5, 2, i) for i in range(9)] + [(2.5, 3, 9)], "a double, b long, id long")
+    hot = skew.hot_keys(rows, ["a", "b"], 3)
+    spread = skew.spread(rows, hot, ["a", "b"], "id")
+    assert "HashedRelationBroadcastMode(List(input[0, bigint, false])" in spread._jdf.queryExecution().executedPlan().toString()
+    joined = spread.join(skew.repeat(rows.select("a", "b").distinct(), hot, ["a", "b"]), ["a", "b", "salt"])
+    assert sorted(r.id for r in joined.collect()) == list(range(10))
+    assert joined.where("a = 1.5").select("salt").distinct().count() > 1
