@@ -33,7 +33,7 @@ def plan_new_shop_sites(gaps: DataFrame, sites: int = 20, cell_deg: float = 0.01
     cells = cells.select("site_lat", "site_lng", F.xxhash64("site_lat", "site_lng").alias("shop_id"),
                          ((F.col("site_lat") + 0.5) * cell_deg).alias("latitude"), ((F.col("site_lng") + 0.5) * cell_deg).alias("longitude"))
     keys = places.select(F.col("lat").alias("k_lat"), F.col("lng").alias("k_lng"), F.col("radius_used").alias("radius"), "requests")
-    reach = materialize(range_join(keys, cells).select("site_lat", "site_lng", "k_lat", "k_lng", "radius", "requests"), "site-reach")
+    reach = materialize(range_join(keys, cells).select("shop_id", "site_lat", "site_lng", "k_lat", "k_lng", "radius", "requests"), "site-reach")
     site = ["site_lat", "site_lng"]
     bounds = materialize(reach.groupBy(*site).agg(F.sum("requests").alias("bound")), "site-bounds")
     best_first = [F.desc("bound"), *site]
@@ -43,7 +43,9 @@ def plan_new_shop_sites(gaps: DataFrame, sites: int = 20, cell_deg: float = 0.01
     while len(chosen) < sites:
         if front is None:
             top = bounds.orderBy(*best_first).limit(considered)
-            front = materialize(reach.join(top, site), "site-front")
+            # By the cells' hash, as a broadcast table with one long as its key is small.
+            # A cell that shares it is one candidate more.
+            front = materialize(reach.join(top.select(F.xxhash64(*site).alias("shop_id")), "shop_id", "left_semi"), "site-front")
             left_out = bounds.orderBy(*best_first).offset(considered).limit(1).collect()
             limit = left_out[0].bound if left_out else 0
         served = F.lit(False)
