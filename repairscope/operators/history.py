@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repairscope.functions.hours import wall_clock_instant
 from repairscope.functions.text import strip_ws
-from repairscope.operators import brands, cleaning, spatial
+from repairscope.operators import brands, cleaning, nearby, spatial
 
 # One shop is all landed rows with these in common, nulls being equal.
 SHOP_KEY = ["sido", "sigungu", "shop_name", "address"]
 # Business states in which a shop is not open to customers.
 LEFT_OUT = {"폐업": "closed", "휴업": "suspended"}
+# The end, in microseconds, of what is still known.
+FOREVER = 2 ** 63 - 1
 
 
 def newest_rows(listings: DataFrame) -> DataFrame:
@@ -61,22 +64,27 @@ def replay_requests_as_known(listings: DataFrame, requests: DataFrame) -> DataFr
     nearest suitable one in its radius, (request_id, source_file, row_no, landed_at, distance_m).
 
     Requests with an origin that find nothing have nulls.  Ties go to the lowest file
-    name and line.  Searches alike in origin, radius and eligibility share one range
-    join over all versions of the shops.  Of its result a version stays only if no
-    nearer one had landed before it for good, so each request chooses among few."""
-    asked = spatial.request_keys(requests).join(requests.select("request_id", "received_at"), "request_id")
-    versions = spatial.usable_points(shop_versions(listings)).withColumn("shop_id", F.xxhash64("source_file", "row_no"))
-    pairs = spatial.range_join(spatial.distinct_keys(asked, spatial.SEARCH_KEY), versions, "radius",
-                               F.col("repair_type_code") <= F.col("cls"))
-    answer = F.struct("dist", "source_file", "row_no")
-    before = Window.partitionBy(*spatial.SEARCH_KEY).orderBy("known_from", "dist", "source_file", "row_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    pairs = pairs.withColumn("answer", answer).withColumn("lasting", F.min(F.when(F.col("known_until").isNull(), F.col("answer"))).over(before))
-    useful = pairs.where(F.col("lasting").isNull() | (F.col("answer") < F.col("lasting")))
-    joined = spatial.fan_out(asked.select("request_id", "received_at", *spatial.SEARCH_KEY),
-                             useful.select(*spatial.SEARCH_KEY, "answer", "known_from", "known_until"), spatial.SEARCH_KEY)
-    known = (F.col("known_from") <= F.col("received_at")) & (F.col("known_until").isNull() | (F.col("received_at") < F.col("known_until")))
-    best = joined.where(known).groupBy("request_id").agg(F.min(F.struct("answer.*", "known_from")).alias("best"))
+    name and line.  A crowded part of the map bounds a search if one of its shops had landed
+    by then for good."""
+    asked = spatial.request_keys(requests)
+    asked = asked.select("request_id", *spatial.SEARCH_KEY, _micros(F.col("received_at")).alias("received"))
+    versions = spatial.usable_points(shop_versions(listings)).withColumns({
+        "shop_id": F.xxhash64("source_file", "row_no"), "known_from": _micros(F.col("known_from")),
+        "known_until": F.coalesce(_micros(F.col("known_until")), F.lit(FOREVER))})
+    lasting = F.when(F.col("known_until") == FOREVER, F.col("known_from"))
+    crowd = {f"up_to_{cls}": F.min(F.when(F.col("repair_type_code") <= cls, lasting)) for cls in (1, 2, 3)}
+    found = nearby.nearest_shops(asked, versions, [*spatial.SEARCH_KEY, "received"], 1, crowd, spatial.of_class(crowd) <= F.col("received"),
+                                 _known_then, {"source_file": "string", "row_no": "long", "known_from": "long"})
+    best = found.groupBy("request_id").agg(F.min(F.struct("metres", "source_file", "row_no", "known_from")).alias("best"))
     located = requests.where("lat is not null and lng is not null").select("request_id")
+    landed = F.expr("timestampadd(MICROSECOND, best.known_from, TIMESTAMP_NTZ '1970-01-01 00:00:00')").cast(listings.schema["landed_at"].dataType)
     return located.join(best, "request_id", "left").select(
-        "request_id", "best.source_file", "best.row_no", F.col("best.known_from").alias("landed_at"), F.bround("best.dist", 0).alias("distance_m"))
+        "request_id", "best.source_file", "best.row_no", landed.alias("landed_at"), F.bround("best.metres", 0).alias("distance_m"))
+
+
+def _micros(at: Column) -> Column:
+    return F.unix_micros(wall_clock_instant(at))
+
+
+def _known_then(search, shops):
+    return spatial.of_eligible_type(search, shops) & (shops["known_from"] <= search.received) & (search.received < shops["known_until"])

@@ -5,12 +5,12 @@ import math
 from pyspark.sql import functions as F
 
 from repairscope.functions.geo import haversine_py
-from repairscope.operators import skew, spatial
+from repairscope.operators import nearby, skew, spatial
 from repairscope.plans.search import shop_view
 from repairscope.session import materialize
 from repairscope.sources.store import read_table
 from tests.compare import assert_same, duckdb_frame
-from repairscope.plans.spatial import SHOPS_NEAR_REQUESTS_SQL
+from repairscope.plans.spatial import NEAREST_OPEN_SHOP_PER_REQUEST_SQL, SHOPS_NEAR_REQUESTS_SQL
 
 
 def test_salted_radius_join_matches_brute_force(spark, sf0001):
@@ -118,3 +118,33 @@ def test_hot_keys_are_broadcast_by_a_single_long(spark):
     joined = spread.join(skew.repeat(rows.select("a", "b").distinct(), hot, ["a", "b"]), ["a", "b", "salt"])
     assert sorted(r.id for r in joined.collect()) == list(range(10))
     assert joined.where("a = 1.5").select("salt").distinct().count() > 1
+
+
+def test_crowded_squares_bound_how_far_a_search_looks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(nearby, "CROWDED", 5)
+    monkeypatch.setattr(nearby, "MAX_SEARCHES", 20)
+    shops, requests = shop_view(spark, sf001), read_table(spark, sf001, "search_requests")
+    found = spatial.shops_near_requests(shops, requests, 4)
+    assert_same(found, duckdb_frame(sf001, SHOPS_NEAR_REQUESTS_SQL.replace("rank <= 1500", "rank <= 4")))
+    # Pairs of a search and a shop are neither ranked nor shuffled by Spark.
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(spatial.nearest_open_shop_per_request(shops, requests), duckdb_frame(sf001, NEAREST_OPEN_SHOP_PER_REQUEST_SQL))
+
+
+def test_a_search_takes_in_only_the_shops_it_may_list(spark, monkeypatch):
+    # Made-up shops, 40 in each of 25 places some 500 m apart.
+    shops = _points(spark, [(i, 37.0 + i % 5 * 0.005, 127.0 + i // 5 % 5 * 0.005, 1, "a") for i in range(1000)])
+    requests = spark.createDataFrame([(1, 37.0, 127.0, 10_000, "car", "light")],
+                                     "request_id long, lat double, lng double, radius_m int, vehicle string, purpose string")
+    monkeypatch.setattr(nearby, "CROWDED", 5)
+    looked = []
+
+    def saved(df, label):
+        df = materialize(df, label)
+        if label == "search-squares":
+            looked.extend(r.look for r in df.collect())
+        return df
+
+    monkeypatch.setattr(nearby, "materialize", saved)
+    assert [r.shop_id for r in spatial.shops_near_requests(shops, requests, 3).orderBy("rank").collect()] == [0, 25, 50]
+    assert len(looked) == 1 and looked[0] < 1_000
