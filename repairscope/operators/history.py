@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repairscope.functions.hours import wall_clock_instant
 from repairscope.functions.text import strip_ws
 from repairscope.operators import brands, cleaning, nearby, spatial
+from repairscope.session import materialize
 
 # One shop is all landed rows with these in common, nulls being equal.
 SHOP_KEY = ["sido", "sigungu", "shop_name", "address"]
@@ -71,6 +72,8 @@ def replay_requests_as_known(listings: DataFrame, requests: DataFrame) -> DataFr
     versions = spatial.usable_points(shop_versions(listings)).withColumns({
         "shop_id": F.xxhash64("source_file", "row_no"), "known_from": _micros(F.col("known_from")),
         "known_until": F.coalesce(_micros(F.col("known_until")), F.lit(FOREVER))})
+    # Read by several branches of the search, and costly to clean.
+    versions = materialize(versions, "shop-versions")
     lasting = F.when(F.col("known_until") == FOREVER, F.col("known_from"))
     crowd = {f"up_to_{cls}": F.min(F.when(F.col("repair_type_code") <= cls, lasting)) for cls in (1, 2, 3)}
     found = nearby.nearest_shops(asked, versions, [*spatial.SEARCH_KEY, "received"], 1, crowd, spatial.of_class(crowd) <= F.col("received"),
