@@ -148,3 +148,22 @@ def test_a_search_takes_in_only_the_shops_it_may_list(spark, monkeypatch):
     monkeypatch.setattr(nearby, "materialize", saved)
     assert [r.shop_id for r in spatial.shops_near_requests(shops, requests, 3).orderBy("rank").collect()] == [0, 25, 50]
     assert len(looked) == 1 and looked[0] < 1_000
+
+
+def test_few_shops_are_sent_to_several_squares(spark, monkeypatch):
+    # Made-up shops and searches, evenly spread over some 20 km.
+    at = [(37.0 + i // 60 * 0.003, 127.0 + i % 60 * 0.003) for i in range(3600)]
+    shops = _points(spark, [(i, lat, lng, 1, "a") for i, (lat, lng) in enumerate(at)])
+    requests = spark.createDataFrame([(i, lat, lng, 5_000, "car", "light") for i, (lat, lng) in enumerate(at[::7])],
+                                     "request_id long, lat double, lng double, radius_m int, vehicle string, purpose string")
+    monkeypatch.setattr(nearby, "CROWDED", 5)
+    sent, join = [], nearby.grid.range_join
+
+    def counted(*args, **kwargs):
+        found = join(*args, **kwargs)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(nearby.grid, "range_join", counted)
+    assert spatial.shops_near_requests(shops, requests, 5).count() == 5 * 515
+    assert sent[0] < 8 * 3600
