@@ -166,4 +166,7 @@ def test_few_shops_are_sent_to_several_squares(spark, monkeypatch):
 
     monkeypatch.setattr(nearby.grid, "range_join", counted)
     assert spatial.shops_near_requests(shops, requests, 5).count() == 5 * 515
-    assert sent[0] < 8 * 3600
+    open_all_day = shops.withColumns({"open_time": F.lit(0), "close_time": F.lit(86_400)})
+    at_noon = requests.withColumn("requested_at", F.lit("2024-01-01 12:00:00").cast("timestamp"))
+    assert spatial.nearest_open_shop_per_request(open_all_day, at_noon).count() == 515
+    assert len(sent) == 2 and max(sent) < 8 * 3600
