@@ -57,7 +57,9 @@ def in_districts(points: DataFrame, areas: DataFrame, lat: str, lng: str, how: s
     stays, with a null region_id; one near a border may then have further such rows."""
     cells = district_cells(areas, cell_deg)
     keyed = points.withColumns({"cell_lat": geo.cell_index(F.col(lat), cell_deg), "cell_lng": geo.cell_index(F.col(lng), cell_deg)})
-    met = keyed.join(cells, ["cell_lat", "cell_lng"], how)
+    # The cells with their edges are far larger than the areas' file, by which Spark would
+    # take them for small and broadcast them without the hint.
+    met = keyed.join(cells.hint("merge"), ["cell_lat", "cell_lng"], how)
     holds = F.col("edges").isNull() | _inside(F.col(lat), F.col(lng), F.col("edges"))
     met = met.where(holds) if how == "inner" else met.withColumn("region_id", F.when(holds, F.col("region_id")))
     return met.drop("cell_lat", "cell_lng", "edges")

@@ -7,6 +7,7 @@ import pytest
 
 from repairscope.functions.geo import haversine_py
 from repairscope.operators import reports as operators
+from repairscope.operators.districts import in_districts
 from repairscope.plans import reports
 from repairscope.sources.store import table_path
 from tests.compare import assert_same, duckdb_frame
@@ -99,3 +100,14 @@ def test_lineage_names_the_first_empty_stage(spark):
     assert got[("A", "Y")][0] == 0 and got[("A", "Y")][3] == "listed"
     assert got[("A", "X")][:2] == (2, 0) and got[("A", "X")][3] == "landed"
     assert got[("B", "B")] == (1, 1, 0, "stored")
+
+
+def test_areas_are_never_broadcast_with_their_edges(spark):
+    # Made-up areas: two squares side by side, and searches in one, both or none of them.
+    square = "array(struct({0}D as lat, {1}D as lng), struct({2}D as lat, {1}D as lng), struct({2}D as lat, {3}D as lng), struct({0}D as lat, {3}D as lng))"
+    areas = spark.sql(f"select 1L as region_id, {square.format(37.0, 127.0, 37.2, 127.2)} as boundary "
+                      f"union all select 2L, {square.format(37.1, 127.1, 37.3, 127.3)}")
+    points = spark.createDataFrame([(1, 37.01, 127.01), (2, 37.15, 127.15), (3, 36.0, 127.0)], "id long, lat double, lng double")
+    placed = in_districts(points, areas, "lat", "lng")
+    assert sorted((r.id, r.region_id) for r in placed.collect()) == [(1, 1), (2, 1), (2, 2)]
+    assert "Broadcast" not in placed._jdf.queryExecution().executedPlan().toString()
