@@ -52,7 +52,8 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], Iterable[di
     return map_partitions(df, lambda batches: (out for batch in batches for out in function(batch)), schema)
 
 
-ADDED_AT_ONCE = 256
+# Sums that the first step of adding up leaves of each segment.  All of them travel once more.
+ADDED_AT_ONCE = 4
 
 
 def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] = lambda total: total,
