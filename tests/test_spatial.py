@@ -169,4 +169,27 @@ def test_few_shops_are_sent_to_several_squares(spark, monkeypatch):
     open_all_day = shops.withColumns({"open_time": F.lit(0), "close_time": F.lit(86_400)})
     at_noon = requests.withColumn("requested_at", F.lit("2024-01-01 12:00:00").cast("timestamp"))
     assert spatial.nearest_open_shop_per_request(open_all_day, at_noon).count() == 515
-    assert len(sent) == 2 and max(sent) < 8 * 3600
+    assert len(sent) == 1 and sent[0] < 8 * 3600
+
+
+def test_searches_for_one_shop_leave_shops_in_their_squares(spark, monkeypatch):
+    # Made-up shops and searches, evenly spread over some 20 km; every third shop opens at night only.
+    at = [(37.0 + i // 60 * 0.003, 127.0 + i % 60 * 0.003) for i in range(3600)]
+    shops = _points(spark, [(i, lat, lng, 1, "a") for i, (lat, lng) in enumerate(at)]).withColumns({
+        "open_time": F.when(F.col("shop_id") % 3 == 0, 0).otherwise(30_000), "close_time": F.when(F.col("shop_id") % 3 == 0, 20_000).otherwise(86_340)})
+    requests = spark.createDataFrame([(i, lat, lng, 5_000, "car", "light") for i, (lat, lng) in enumerate(at)],
+                                     "request_id long, lat double, lng double, radius_m int, vehicle string, purpose string")
+    requests = requests.withColumn("requested_at", F.lit("2024-01-01 23:59:00").cast("timestamp"))
+    monkeypatch.setattr(nearby, "MAX_SEARCHES", 500)
+    sent, meet = [], nearby.grid.meeting_cells
+
+    def counted(*args, **kwargs):
+        searches, points = meet(*args, **kwargs)
+        sent.append(points.select("shop_id", *nearby.grid.CELL_KEY[1:], "size_key").distinct().count())
+        return searches, points
+
+    monkeypatch.setattr(nearby.grid, "meeting_cells", counted)
+    found = {r.request_id: (r.shop_id, r.distance_m) for r in spatial.nearest_open_shop_per_request(shops, requests).collect()}
+    assert len(found) == 3600 and all(found[i] == (i, 0.0) for i in range(3600) if i % 3)
+    assert all(found[i][0] % 3 and 200 < found[i][1] < 400 for i in range(0, 3600, 3))
+    assert sent[-1] <= 2 * 3600
