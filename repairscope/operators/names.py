@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairscope.operators import brands
@@ -20,20 +20,22 @@ def similar_shop_names(shop: DataFrame, percent: int = 80) -> DataFrame:
     names = shop.select("region_id", name.alias("name")).where(F.char_length("name") >= 2).groupBy("region_id", "name").agg(
         F.count(F.lit(1)).alias("shops"))
     names = names.withColumn("pairs", F.expr("array_distinct(transform(sequence(1, char_length(name) - 1), i -> substring(name, i, 2)))"))
-    each = names.select("region_id", "name", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    each = names.select("region_id", "name", "shops", F.explode("pairs").alias("pair"))
     uses = each.groupBy("region_id", "pair").agg(F.count(F.lit(1)).alias("uses"))
-    rarest = Window.partitionBy("region_id", "name").orderBy("uses", "pair")  # one name's pairs
-    kept = each.join(uses, ["region_id", "pair"]).withColumn("rank", F.row_number().over(rarest)).where(
-        F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-    a, b = (kept.select("region_id", "pair", F.col("name").alias(f"name_{side}"), F.col("size").alias(f"size_{side}")) for side in "ab")
-    close = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent) & (F.col("name_a") < F.col("name_b"))
-    met = a.join(b, ["region_id", "pair"]).where(close).select("region_id", "name_a", "name_b").distinct()
-    for side in "ab":
-        met = met.join(names.select("region_id", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "shops", "pairs")]), ["region_id", f"name_{side}"])
-    shared = F.size(F.array_intersect("pairs_a", "pairs_b"))
-    met = met.withColumn("shared", shared).withColumn("either", F.size("pairs_a") + F.size("pairs_b") - F.col("shared"))
-    return met.where(F.col("shared") * 100 >= F.col("either") * percent).select(
-        "region_id", "name_a", "name_b", (F.col("shared") / F.col("either")).alias("similarity"), "shops_a", "shops_b")
+    ranked = each.join(uses, ["region_id", "pair"]).groupBy("region_id", "name").agg(
+        F.first("shops").alias("shops"), F.sort_array(F.collect_list(F.struct("uses", "pair")))["pair"].alias("pairs"))  # one name's pairs
+    size = F.size("pairs")
+    kept = ranked.select("*", F.posexplode(F.slice("pairs", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("at", "pair"))
+    a, b = (kept.select("region_id", "pair", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "shops", "pairs", "at")]) for side in "ab")
+    # Names that meet are far more than similar ones, so they are compared where they meet, and
+    # only at the first pair that they share.  The later it stands, the fewer can follow.
+    both = F.size("pairs_a") + F.size("pairs_b")
+    most = F.least(F.size("pairs_a") - F.col("at_a"), F.size("pairs_b") - F.col("at_b"))
+    met = a.join(b, ["region_id", "pair"]).where((F.col("name_a") < F.col("name_b")) & (most * (100 + percent) >= both * percent))
+    common = F.array_intersect("pairs_a", "pairs_b")
+    shared = F.size(common)
+    return met.where((shared * (100 + percent) >= both * percent) & (common[0] == F.col("pair"))).select(
+        "region_id", "name_a", "name_b", (shared / (both - shared)).alias("similarity"), "shops_a", "shops_b")
 
 
 def new_brand_words(shop: DataFrame, brand: DataFrame, keyword: DataFrame, per_thousand: int = 5) -> DataFrame:

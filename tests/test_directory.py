@@ -147,6 +147,9 @@ def test_similar_names_equal_all_pairs(spark, sf001):
                 expected[region, a, b] = (len(sets[a] & sets[b]) / len(sets[a] | sets[b]), counts[a], counts[b])
     got = {(r.region_id, r.name_a, r.name_b): (r.similarity, r.shops_a, r.shops_b) for r in brands.similar_shop_names(spark, sf001).collect()}
     assert got == expected and expected
+    # Names that meet without being similar are not shuffled.
+    plan = brands.similar_shop_names(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(region_id" in plan and not re.search(r"hashpartitioning\([^)]*name_[ab]#", plan)
 
 
 def test_new_brand_words(spark, sf001):
