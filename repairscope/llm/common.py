@@ -57,12 +57,13 @@ ADDED_AT_ONCE = 4
 
 
 def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] = lambda total: total,
-               out: type | None = None, most: int | None = None) -> np.ndarray:
+               out: type | None = None, most: int | None = None, in_one_step: bool = False) -> np.ndarray:
     """The sum of dense tables of numbers, one or more for each task.
 
     ``rows`` has (segment, table): each table comes in segments of equal length over all
     tasks, as bytes of numbers of type ``kind``.  The segments are added up as a
-    tree, in two steps of tasks that hold one sum and one table at a time.  ``finish``
+    tree, in two steps of tasks that hold one sum and one table at a time.  Tables of many
+    segments keep enough tasks busy ``in_one_step``, and no sums are shuffled again.  ``finish``
     may turn each segment's sum into a shorter table, of type ``out``.  Sums beyond
     ``most``, if given, count as that, so small types are enough for tables that travel."""
 
@@ -81,8 +82,9 @@ def sum_tables(rows: DataFrame, kind: type, finish: Callable[[np.ndarray], np.nd
         return run
 
     schema = "segment int, table binary"
-    some = rows.withColumn("task", F.spark_partition_id() % ADDED_AT_ONCE).groupBy("segment", "task").applyInPandas(add(False), schema)
-    added = some.groupBy("segment").applyInPandas(add(True), schema).orderBy("segment").collect()
+    if not in_one_step:
+        rows = rows.withColumn("task", F.spark_partition_id() % ADDED_AT_ONCE).groupBy("segment", "task").applyInPandas(add(False), schema)
+    added = rows.groupBy("segment").applyInPandas(add(True), schema).orderBy("segment").collect()
     return np.frombuffer(b"".join([row.table for row in added]), out or kind)
 
 

@@ -20,7 +20,7 @@ from repairscope.session import materialize
 # The 4 bytes before; the word so far, with its group of documents and with the word before.
 ORDERS = 3
 LEAST_SLOT_BITS, MOST_SLOT_BITS = 16, 22
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 BUCKETS = 24
 TEXT_AT_ONCE = 1 << 18
 LONGEST_WORD = 1 << 14
@@ -273,7 +273,7 @@ def train_speller(texts: DataFrame, most_slot_bits: int = MOST_SLOT_BITS) -> Spe
         steps = np.searchsorted(STEPS, table, "right") - 1
         return (steps[::2] * 16 + steps[1::2]).astype(np.uint8)
 
-    counts = sum_tables(map_partitions(texts, count, schema), np.uint16, stepped, np.uint8, int(STEPS[-1]))
+    counts = sum_tables(map_partitions(texts, count, schema), np.uint16, stepped, np.uint8, int(STEPS[-1]), in_one_step=True)
     start = Speller(code, counts if len(counts) else np.zeros(ORDERS << slot_bits, np.uint8),
                     np.full((ORDERS, ORDERS + 1), 1.8 / ORDERS), np.zeros(255 * BUCKETS * 2))
     shared = context.broadcast(start)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from repairscope.llm import neighbours, secrets, token_counts, token_files
+from repairscope.llm.common import sum_tables
 from repairscope.llm.url_filter import Rule, judge_urls
 
 ODD_TEXTS = ["Plain words, 123 of them.", "", None, "  \n ", "Ünïcode éé ÉCOLE 北京 😀", "a\x1cb \x1fc",
@@ -120,6 +121,16 @@ def test_secret_at_the_end_of_data_that_unpacks_to_hundreds_of_megabytes(compres
     assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 250_000
 
 
+def test_sums_of_many_segments_are_shuffled_once(spark, monkeypatch):
+    rows = spark.range(0, 40, 1, 8).selectExpr("cast(id % 5 as int) as segment", "unhex('01000200') as table")
+    plans = []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    for in_one_step in (False, True):
+        assert sum_tables(rows, np.uint16, most=15, in_one_step=in_one_step).tolist() == [8, 15] * 5
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 1]
+
+
 def test_longest_rule_wins_and_few_rules_are_checked(spark):
     rules = [Rule("org", "/", "allow"), Rule("example.org", "/en/1", "block"), Rule("*", "/ads/", "block")]
     cases = {"http://A.Example.ORG/en/12?x": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
